@@ -255,3 +255,80 @@ BY_QUERY = {
     "category_gmv_backfill": CATEGORY_GMV_BACKFILL,
     "store_daily_gmv": STORE_DAILY_GMV,
 }
+
+
+# ---------------------------------------------------------------------------
+# Hubs and links
+
+
+def _framed(*cols: str) -> str:
+    parts = ", ".join(
+        f"coalesce(CAST(length(CAST({c} AS VARCHAR)) AS VARCHAR) || ':' || CAST({c} AS VARCHAR), '~')" for c in cols
+    )
+    return f"md5(concat_ws('|', {parts}))"
+
+
+_ARRIVAL_DAY = "CAST(timezone('UTC', arrival_ts) AS DATE)"
+
+
+def hub_sql(pk: str, id_col: str, tables: list[str]) -> str:
+    """One row per business id among the dump rows and events of the tables, with the earliest load date."""
+    parts = []
+    for t in tables:
+        parts.append(f"SELECT {id_col} AS id, DATE '2026-03-01' AS load_date FROM {t}")
+        parts.append(f"SELECT {id_col} AS id, {_ARRIVAL_DAY} AS load_date FROM ev WHERE table_name = '{t}'")
+    union = "\n  UNION ALL ".join(parts)
+    return _with(MESSAGES_CLASSIFIED_CTE, f"\nids AS (\n  {union}\n)") + f"""
+SELECT md5(CAST(id AS VARCHAR)) AS {pk}, id AS {id_col}, min(load_date) AS load_date, '3NF' AS record_source
+FROM ids WHERE id IS NOT NULL GROUP BY id"""
+
+
+def link_sql(table: str, pk: str, a: str, b: str, a_pk: str, b_pk: str) -> str:
+    """One row per (a, b) pair of dump rows and non-delete events, with the earliest load date."""
+    pairs = (
+        f"SELECT {a} AS a, {b} AS b, DATE '2026-03-01' AS load_date FROM {table}\n  UNION ALL "
+        f"SELECT {a}, {b}, {_ARRIVAL_DAY} FROM ev WHERE table_name = '{table}' AND op <> 'd'"
+    )
+    return _with(MESSAGES_CLASSIFIED_CTE, f"\npairs AS (\n  {pairs}\n)") + f"""
+SELECT {_framed('a', 'b')} AS {pk}, md5(CAST(a AS VARCHAR)) AS {a_pk}, md5(CAST(b AS VARCHAR)) AS {b_pk},
+       a AS {a}, b AS {b}, min(load_date) AS load_date, '3NF' AS record_source
+FROM pairs WHERE a IS NOT NULL AND b IS NOT NULL GROUP BY a, b"""
+
+
+HUB_CATEGORIES = hub_sql("category_pk", "category_id", ["categories"])
+HUB_MANUFACTURERS = hub_sql("manufacturer_pk", "manufacturer_id", ["manufacturers"])
+HUB_PRODUCTS = hub_sql("product_pk", "product_id", ["products"])
+HUB_STORES = hub_sql("store_pk", "store_id", ["stores"])
+HUB_CUSTOMERS = hub_sql("customer_pk", "customer_id", ["customers"])
+HUB_PURCHASES = hub_sql("purchase_pk", "purchase_id", ["purchases", "purchase_items"])
+HUB_DELIVERIES = hub_sql("delivery_pk", "delivery_id", ["deliveries"])
+LINK_PRODUCT_CATEGORY = link_sql("products", "link_product_category_pk", "product_id", "category_id", "product_pk", "category_pk")
+LINK_PRODUCT_MANUFACTURE = link_sql(
+    "products", "link_product_manufacture_pk", "product_id", "manufacturer_id", "product_pk", "manufacturer_pk"
+)
+LINK_PRODUCT_DELIVERY = link_sql("deliveries", "link_product_delivery_pk", "product_id", "delivery_id", "product_pk", "delivery_pk")
+LINK_PURCHASE_STORE = link_sql("purchases", "link_store_purchase_pk", "store_id", "purchase_id", "store_pk", "purchase_pk")
+LINK_PURCHASE_CUSTOMER = link_sql(
+    "purchases", "link_customer_purchase_pk", "purchase_id", "customer_id", "purchase_pk", "customer_pk"
+)
+LINK_PURCHASE_PRODUCT = link_sql(
+    "purchase_items", "link_product_purchase_pk", "product_id", "purchase_id", "product_pk", "purchase_pk"
+)
+
+BY_QUERY.update(
+    {
+        "hub_categories": HUB_CATEGORIES,
+        "hub_manufacturers": HUB_MANUFACTURERS,
+        "hub_products": HUB_PRODUCTS,
+        "hub_stores": HUB_STORES,
+        "hub_customers": HUB_CUSTOMERS,
+        "hub_purchases": HUB_PURCHASES,
+        "hub_deliveries": HUB_DELIVERIES,
+        "link_product_category": LINK_PRODUCT_CATEGORY,
+        "link_product_manufacture": LINK_PRODUCT_MANUFACTURE,
+        "link_product_delivery": LINK_PRODUCT_DELIVERY,
+        "link_purchase_store": LINK_PURCHASE_STORE,
+        "link_purchase_customer": LINK_PURCHASE_CUSTOMER,
+        "link_purchase_product": LINK_PURCHASE_PRODUCT,
+    }
+)
