@@ -21,8 +21,6 @@ text as is.  Conversion to Spark types happens where a table is rebuilt.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,17 +56,42 @@ def _table_name(topic: Column, tables: tuple[SourceTable, ...]) -> Column:
     return mapping[topic]
 
 
-def _image_ok(table: SourceTable) -> Column:
-    checks = []
-    for name, kind in table.columns:
-        jtype = F.col(f"_t_{name}")
-        typed = jtype == F.lit("STRING") if kind == TEXT else jtype == F.lit("BIGINT")
-        if kind == INT:
-            typed = typed & F.col(f"_v_{name}").between(_INT_MIN, _INT_MAX)
-        if name not in table.key:
-            typed = typed | ((F.col("op") == "d") & (jtype == F.lit("VOID")))
-        checks.append(F.coalesce(typed, F.lit(False)))
-    return reduce(lambda a, b: a & b, checks)
+def _type_code(img: Column, name: str, kind: str) -> Column:
+    """One character for a field's JSON type: 1 right type, 2 null, 0 anything else (or absent).
+
+    Text fields must be JSON strings; every other kind must be a JSON integer,
+    and an ``int`` column's value must fit in 32 bits.
+    """
+    jtype = _json_type(img, name)
+    ok = jtype == "STRING" if kind == TEXT else jtype == "BIGINT"
+    if kind == INT:
+        ok = ok & F.try_variant_get(img, f"$.{name}", "bigint").between(_INT_MIN, _INT_MAX)
+    return F.when(ok, "1").when(jtype == "VOID", "2").otherwise("0")
+
+
+def _signature(img: Column, tables: tuple[SourceTable, ...]) -> Column:
+    """Type codes of the message's own table's columns, in DDL order; other tables' fields are never read."""
+    return _per_table(tables, lambda t: F.concat(*[_type_code(img, n, k) for n, k in t.columns]))
+
+
+def _signature_pattern(table: SourceTable, delete: bool) -> str:
+    """Regex that the signature of a valid image of ``table`` matches."""
+    parts = []
+    for name in table.column_names:
+        parts.append("[12]" if delete and name not in table.key else "1")
+    return "^" + "".join(parts) + "$"
+
+
+def _image_ok(tables: tuple[SourceTable, ...]) -> Column:
+    """Whether the image signature fits the message's table and op, by one literal regex per case."""
+    is_delete = F.col("op") == "d"
+    expr = None
+    for t in tables:
+        for delete in (False, True):
+            cond = (F.col("table_name") == F.lit(t.name)) & (is_delete if delete else ~is_delete)
+            check = F.col("_sig").rlike(_signature_pattern(t, delete))
+            expr = F.when(cond, check) if expr is None else expr.when(cond, check)
+    return F.coalesce(expr, F.lit(False))
 
 
 def _per_table(tables: tuple[SourceTable, ...], build) -> Column:
@@ -113,34 +136,28 @@ def classify_messages(messages: DataFrame, tables: tuple[SourceTable, ...] = SOU
         *meta, "_utf8", F.when(F.col("_utf8"), F.try_parse_json("_text")).alias("_v")
     )
     v = F.col("_v")
-    payload_is_object = F.coalesce(
-        F.schema_of_variant(F.variant_get(v, "$.payload", "variant")).startswith("OBJECT"), F.lit(False)
-    )
     op = F.try_variant_get(v, "$.payload.op", "string")
     with_op = parsed.select(
         *meta,
         "_utf8",
         v.isNull().alias("_unparsed"),
-        payload_is_object.alias("_payload_ok"),
         op.alias("op"),
         F.try_variant_get(v, "$.payload.source.ts_ms", "bigint").alias("_commit_ms"),
         F.variant_get(v, "$.payload.before", "variant").alias("_before"),
         F.variant_get(v, "$.payload.after", "variant").alias("_after"),
     )
-    flags = ["_utf8", "_unparsed", "_payload_ok", "op", "_commit_ms"]
+    flags = ["_utf8", "_unparsed", "op", "_commit_ms"]
     with_image = with_op.select(
         *meta, *flags, F.when(F.col("op") == "d", F.col("_before")).otherwise(F.col("_after")).alias("_img")
     )
     img = F.col("_img")
-    fields = []
-    for name, kind in needed:
-        fields.append(_json_type(img, name).alias(f"_t_{name}"))
-        target = "string" if kind == TEXT else "bigint"
-        fields.append(F.try_variant_get(img, f"$.{name}", target).alias(f"_v_{name}"))
-    typed = with_image.select(*meta, *flags, *fields)
-    event_ok = F.col("_payload_ok") & F.coalesce(F.col("op").isin(*OPS), F.lit(False)) & F.coalesce(
-        _per_table(tables, _image_ok), F.lit(False)
-    )
+    values = [
+        F.try_variant_get(img, f"$.{name}", "string" if kind == TEXT else "bigint").alias(f"_v_{name}")
+        for name, kind in needed
+    ]
+    typed = with_image.select(*meta, *flags, _signature(img, tables).alias("_sig"), *values)
+    # A string op found at $.payload.op implies that payload is a JSON object.
+    event_ok = F.coalesce(F.col("op").isin(*OPS), F.lit(False)) & _image_ok(tables)
     reason = (
         F.when(F.col("topic") == F.lit(HEARTBEAT_TOPIC), F.lit("heartbeat"))
         .when(F.col("_tombstone"), F.lit("tombstone"))

@@ -332,3 +332,96 @@ BY_QUERY.update(
         "link_purchase_product": LINK_PURCHASE_PRODUCT,
     }
 )
+
+# ---------------------------------------------------------------------------
+# Analytics over the current state
+
+_D = _by_name("deliveries")
+_M = _by_name("manufacturers")
+
+MANUFACTURER_MONTHLY_GMV = _with(MESSAGES_CLASSIFIED_CTE, SALES_LINES_CTE, state_cte(_M)) + """
+SELECT p.manufacturer_id, CAST(date_trunc('month', l.purchase_date) AS DATE) AS month_start,
+       any_value(m.manufacturer_name) AS manufacturer_name, sum(l.amount) AS amount, sum(l.product_count) AS units
+FROM lines l JOIN state_products p USING (product_id)
+LEFT JOIN state_manufacturers m ON m.manufacturer_id = p.manufacturer_id
+GROUP BY 1, 2"""
+
+TOP_PRODUCTS_PER_CATEGORY = _with(MESSAGES_CLASSIFIED_CTE, SALES_LINES_CTE) + """
+SELECT category_id, rank, product_id, amount FROM (
+  SELECT category_id, product_id, sum(amount) AS amount,
+         CAST(row_number() OVER (PARTITION BY category_id ORDER BY sum(amount) DESC, product_id) AS INTEGER) AS rank
+  FROM lines WHERE category_id IS NOT NULL GROUP BY category_id, product_id
+) WHERE rank <= 10"""
+
+STORE_PRODUCT_STOCK_BALANCE = _with(MESSAGES_CLASSIFIED_CTE, SALES_LINES_CTE, state_cte(_D)) + """,
+dl AS (SELECT store_id, product_id, sum(product_count) AS delivered FROM state_deliveries GROUP BY ALL),
+sl AS (SELECT store_id, product_id, sum(product_count) AS sold FROM lines GROUP BY ALL)
+SELECT coalesce(dl.store_id, sl.store_id) AS store_id, coalesce(dl.product_id, sl.product_id) AS product_id,
+       CAST(coalesce(delivered, 0) AS BIGINT) AS delivered, CAST(coalesce(sold, 0) AS BIGINT) AS sold,
+       CAST(coalesce(delivered, 0) - coalesce(sold, 0) AS BIGINT) AS balance
+FROM dl FULL OUTER JOIN sl ON dl.store_id = sl.store_id AND dl.product_id = sl.product_id"""
+
+PRICE_MISMATCH_LINES = _with(MESSAGES_CLASSIFIED_CTE, SALES_LINES_CTE, state_cte(_PC)) + """,
+m AS (
+  SELECT l.purchase_id, l.product_id, l.purchase_date, l.product_price,
+         (SELECT max_by(pc.new_price, pc.price_change_ts) FROM state_price_change pc
+          WHERE pc.product_id = l.product_id AND pc.price_change_ts <= l.purchase_date) AS list_price
+  FROM lines l
+)
+SELECT purchase_id, product_id, purchase_date, product_price, list_price,
+       CAST(product_price AS DOUBLE) / list_price AS ratio
+FROM m WHERE list_price IS NULL OR list_price <> product_price"""
+
+CUSTOMER_RFM_SCORES = _with(MESSAGES_CLASSIFIED_CTE, SALES_LINES_CTE) + """,
+m AS (
+  SELECT customer_id, CAST(date_diff('day', CAST(max(purchase_date) AS DATE), DATE '2026-07-01') AS INTEGER) AS recency_days,
+         count(DISTINCT purchase_id) AS frequency, sum(amount) AS monetary
+  FROM lines GROUP BY customer_id
+),
+n AS (SELECT count(*) AS n FROM m)
+SELECT customer_id, recency_days, frequency, monetary,
+  CAST(1 + floor(5.0 * (SELECT count(*) FROM m m2 WHERE m2.recency_days > m.recency_days) / (SELECT n FROM n)) AS INTEGER) AS r_score,
+  CAST(1 + floor(5.0 * (SELECT count(*) FROM m m2 WHERE m2.frequency < m.frequency) / (SELECT n FROM n)) AS INTEGER) AS f_score,
+  CAST(1 + floor(5.0 * (SELECT count(*) FROM m m2 WHERE m2.monetary < m.monetary) / (SELECT n FROM n)) AS INTEGER) AS m_score
+FROM m"""
+
+PAYMENT_MIX_BY_STORE_DAY = _with(MESSAGES_CLASSIFIED_CTE, SALES_LINES_CTE) + """,
+pa AS (SELECT purchase_id, sum(amount) AS amount FROM lines GROUP BY ALL)
+SELECT h.store_id, CAST(h.purchase_date AS DATE) AS sales_date,
+       lower(regexp_replace(h.purchase_payment_type, '^\\s+|\\s+$', '', 'g')) AS payment_type,
+       count(*) AS purchases, CAST(coalesce(sum(pa.amount), 0) AS BIGINT) AS amount
+FROM state_purchases h LEFT JOIN pa USING (purchase_id)
+GROUP BY 1, 2, 3"""
+
+BASKET_SIZE_DISTRIBUTION = _with(MESSAGES_CLASSIFIED_CTE, SALES_LINES_CTE) + """,
+pl AS (SELECT purchase_id, count(*) AS n, sum(product_count) AS units FROM lines GROUP BY ALL)
+SELECT CAST(coalesce(pl.n, 0) AS INTEGER) AS lines, count(*) AS purchases, CAST(coalesce(sum(pl.units), 0) AS BIGINT) AS units
+FROM state_purchases h LEFT JOIN pl USING (purchase_id)
+GROUP BY 1"""
+
+FIRST_PURCHASE_COHORTS = _with(MESSAGES_CLASSIFIED_CTE, state_cte(_P)) + """,
+a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', purchase_date) AS DATE) AS activity_month FROM state_purchases),
+c AS (SELECT customer_id, min(activity_month) AS cohort_month FROM a GROUP BY ALL)
+SELECT cohort_month, activity_month, CAST(date_diff('month', cohort_month, activity_month) AS INTEGER) AS months_since,
+       count(*) AS customers
+FROM a JOIN c USING (customer_id) GROUP BY 1, 2"""
+
+PRODUCT_CO_PURCHASE_PAIRS = _with(MESSAGES_CLASSIFIED_CTE, SALES_LINES_CTE) + """,
+d AS (SELECT DISTINCT purchase_id, product_id FROM lines)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS support
+FROM d a JOIN d b ON a.purchase_id = b.purchase_id AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING count(*) >= 20"""
+
+BY_QUERY.update(
+    {
+        "manufacturer_monthly_gmv": MANUFACTURER_MONTHLY_GMV,
+        "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY,
+        "store_product_stock_balance": STORE_PRODUCT_STOCK_BALANCE,
+        "price_mismatch_lines": PRICE_MISMATCH_LINES,
+        "customer_rfm_scores": CUSTOMER_RFM_SCORES,
+        "payment_mix_by_store_day": PAYMENT_MIX_BY_STORE_DAY,
+        "basket_size_distribution": BASKET_SIZE_DISTRIBUTION,
+        "first_purchase_cohorts": FIRST_PURCHASE_COHORTS,
+        "product_co_purchase_pairs": PRODUCT_CO_PURCHASE_PAIRS,
+    }
+)
