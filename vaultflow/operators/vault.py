@@ -314,7 +314,7 @@ def ensure_table(spark: SparkSession, path: str, schema, partition_by: list[str]
     """Create an empty table with the given schema if none exists at ``path``."""
     if table_exists(spark, path):
         return
-    writer = spark.createDataFrame([], schema).write.mode("append")
+    writer = spark.createDataFrame([], schema).repartition(1).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
