@@ -84,20 +84,24 @@ class Warehouse:
 
     # -- vault -----------------------------------------------------------
 
-    def load(self, feeds: dict[str, DataFrame], tables: list[str] | None = None) -> None:
+    def load(self, feeds: dict[str, DataFrame], tables: list[str] | None = None, on_table_written=None) -> None:
         """Append new rows to the vault tables from per-source-table feeds: hubs, then links, then satellites."""
         wanted = set(tables or VAULT_TABLES)
+        writes = []
         for hub in HUBS:
-            if hub.name in wanted:
-                parts = [feeds[t.name] for t in hub.tables if t.name in feeds]
-                if parts:
-                    append_new(self.spark, self.vault_path(hub.name), hub_rows(hub, parts), hub.key)
+            parts = [feeds[t.name] for t in hub.tables if t.name in feeds]
+            if hub.name in wanted and parts:
+                writes.append((hub.name, hub_rows(hub, parts), hub.key))
         for link in LINKS:
             if link.name in wanted and link.table.name in feeds:
-                append_new(self.spark, self.vault_path(link.name), link_rows(link, feeds[link.table.name]), link.key)
+                writes.append((link.name, link_rows(link, feeds[link.table.name]), link.key))
         for sat in SATELLITES:
             if sat.name in wanted and sat.table.name in feeds:
-                append_new(self.spark, self.vault_path(sat.name), sat_rows(sat, feeds[sat.table.name]), sat.key)
+                writes.append((sat.name, sat_rows(sat, feeds[sat.table.name]), sat.key))
+        for name, rows, key in writes:
+            append_new(self.spark, self.vault_path(name), rows, key)
+            if on_table_written:
+                on_table_written(name)
 
     def load_dump(self, src: SourceData, tables: list[str] | None = None) -> None:
         """Initial load: each distinct dumped row as a snapshot read at the dump instant."""
@@ -105,13 +109,13 @@ class Warehouse:
         feeds = {t.name: change_feed(src.dump(t), None, t, src.dump_at, distinct_dump=True) for t in needed}
         self.load(feeds, tables)
 
-    def load_events(self, events: DataFrame, tables: list[str] | None = None) -> None:
+    def load_events(self, events: DataFrame, tables: list[str] | None = None, on_table_written=None) -> None:
         """Load valid events (decoded rows with wire columns) into the vault."""
         needed = _source_tables_for(tables)
         feeds = {t.name: change_feed(None, events, t) for t in needed}
-        self.load(feeds, tables)
+        self.load(feeds, tables, on_table_written)
 
-    def load_messages(self, messages: DataFrame, tables: list[str] | None = None) -> None:
+    def load_messages(self, messages: DataFrame, tables: list[str] | None = None, on_table_written=None) -> None:
         """Stage, quarantine and load a batch of raw messages.
 
         The batch's rows are read back from staging (a semi-join on message
@@ -122,7 +126,9 @@ class Warehouse:
         ids = messages.select(*decode.MESSAGE_ID).dropDuplicates()
         batch = self.staged().join(ids, decode.MESSAGE_ID, "left_semi")
         self.quarantine(batch)
-        self.load_events(batch.filter(F.col("reason").isNull() & F.col("table_name").isNotNull()), tables)
+        if on_table_written:
+            on_table_written("quarantine")
+        self.load_events(batch.filter(F.col("reason").isNull() & F.col("table_name").isNotNull()), tables, on_table_written)
 
     def row_counts(self, tables: list[str] | None = None) -> DataFrame:
         """One row per vault table with its number of rows (computed by Spark, lazily)."""
