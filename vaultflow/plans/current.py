@@ -82,3 +82,8 @@ def state_row_counts(src: SourceData) -> DataFrame:
         for t in SOURCE_TABLES
     ]
     return reduce(DataFrame.unionByName, parts).groupBy("table_name").count()
+
+
+def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Present rows per source table after every change event: a health figure for a load."""
+    return state_row_counts(SourceData(spark, folder))
