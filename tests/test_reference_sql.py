@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.compare import assert_same
+from tests.conftest import data_root
 from vaultflow.plans import analytics, capture, current, duckdb_sql, marts, vault_load
 
 _MODULES = (capture, current, marts, analytics, vault_load)
@@ -24,11 +27,7 @@ def test_matches_reference_sql(spark, sf_tiny, name):
 
 @pytest.mark.parametrize("name", ["decode_change_messages", "quarantine_bad_messages", "current_sales_lines", "customer_percentile_groups"])
 def test_matches_reference_sql_on_odd_rows(spark, name):
-    import os
-
-    from tests.conftest import data_root
-
-    folder = os.path.join(data_root(), "..", "odd") if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    folder = os.path.join(data_root(), "odd")
     if not os.path.isdir(folder):
         pytest.skip("no odd-rows folder next to the test data")
     assert_same(_job(name)(spark, folder), folder, duckdb_sql.BY_QUERY[name])
