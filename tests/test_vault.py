@@ -46,3 +46,11 @@ def test_stream_purchase_lines_equal_batch(spark, sf_tiny):
     got = sorted(tuple(r) for r in streams.stream_purchase_lines(spark, sf_tiny).collect())
     want = sorted(tuple(r) for r in current.current_sales_lines(spark, sf_tiny).collect())
     assert got == want
+
+
+def test_stream_hourly_counts_cover_every_valid_event(spark, sf_tiny):
+    from vaultflow.plans import capture
+
+    counts = streams.stream_change_counts_hourly(spark, sf_tiny)
+    total = counts.agg(F.sum("events")).first()[0]
+    assert total == capture.decode_change_messages(spark, sf_tiny).count()
