@@ -6,7 +6,7 @@ import random
 from collections import Counter
 
 from vaultflow.operators.asof import asof_lookup
-from vaultflow.operators.graph import bipartite_components
+from vaultflow.operators.graph import bipartite_components, connected_components
 from vaultflow.operators.ranking import global_row_numbers, value_counts_cumulative
 from vaultflow.operators.sketches import frequent_items
 
@@ -61,3 +61,12 @@ def test_components_match_brute_force(spark):
     df = spark.createDataFrame(edges, "e long, v string")
     got = {r.e: r.component for r in bipartite_components(df, "e", "v").collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5}
+
+
+def test_components_of_a_long_chain_and_a_star(spark):
+    order = random.Random(4).sample(range(10, 4010), 4000)
+    chain = list(zip(order, order[1:]))
+    star = [(5000, i) for i in range(5001, 5400)] + [(5399, 5000), (6000, 6000), (None, 7000)]
+    df = spark.createDataFrame(chain + star, "x long, y long")
+    got = {r.node: r.component for r in connected_components(df, "x", "y").collect()}
+    assert got == {i: 10 for i in range(10, 4010)} | {i: 5000 for i in range(5000, 5400)}
