@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from vaultflow.llm.quality import judge_quality, text_statistics
+from vaultflow.llm.quality import judge_quality, keep_good_documents, text_statistics
 
 
 def plain(text):
@@ -26,7 +26,7 @@ def test_statistics(spark):
             texts.append("".join(f"w{rng.randrange(kinds)}" + rng.choice("  \n") for _ in range(size)))
     rows = [(i, t, "en", "s", 0) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words int")
-    got = {r.doc_id: tuple(r)[3:] for r in text_statistics(df).collect()}
+    got = {r.doc_id: tuple(r)[4:] for r in text_statistics(df).collect()}
     assert got == {i: plain(t) for i, t in enumerate(texts)}
 
 
@@ -46,4 +46,5 @@ def test_junk_is_rejected_and_clean_text_kept(spark):
     assert len(got) == len(rows)
     junk = {r[0] for r in rows if r[4]}
     assert {r.doc_id for r in got if not r.kept} == junk
+    assert sorted(r.doc_id for r in keep_good_documents(df).collect()) == sorted(r[0] for r in rows if not r[4])
     assert judge_quality(df.limit(0)).count() == 0

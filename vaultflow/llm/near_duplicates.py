@@ -208,6 +208,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id; all columns stay."""
+    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct().checkpoint(eager=True)
+    dropped = F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's near-duplicate group and whether it is the one to keep."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

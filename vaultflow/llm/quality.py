@@ -15,7 +15,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultflow.llm.native_text import SPACES, bound, windows_of, words_of
+from vaultflow.llm.native_text import SPACES, bound, broadcast_up_to, windows_of, words_of
 from vaultflow.session import scratch_root
 
 # A source with fewer documents in a language is judged with the language's other small sources.
@@ -28,6 +28,8 @@ CORE_TO_ALL = 1.4865
 FARTHEST = 43.0
 # Up to this many distinct repeated windows are looked up one by one; more are found by sorting.
 FEW_WINDOWS = 48
+# Ids of rejected documents that are sent to every task at most; more are joined by a shuffle.
+BROADCAST_REJECTED = 1_000_000
 
 # Transformed statistics, and the least standard deviation that each is given, so that a statistic
 # which is zero for most documents doesn't reject all others.
@@ -72,7 +74,7 @@ def repeated_words(words: Column, window: int = 3) -> Column:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``source`` and the counts that the rules use.
+    """``doc_id``, ``lang``, ``source``, a hash of the text and the counts that the rules use.
 
     Words are separated by white space.  ``n_dup_lines`` are lines with a word that
     equal an earlier line; ``n_repeat_words`` lie in a window of three words that occurs
@@ -85,6 +87,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("lang").cast("string").alias("lang"),
         F.col("source").cast("string").alias("source"),
+        F.xxhash64("text").alias("text_hash"),
         F.size("_words").cast("long").alias("n_words"),
         length_without(SPACES).alias("word_chars"),
         length_without(r"[^#*$%&|<>]+").alias("n_symbols"),
@@ -159,6 +162,17 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     return _distances(placed, core).withColumn("kept", ~F.col("base_failed") & within).drop("group", *FEATURES)
 
 
+def keep_good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass, with all columns.
+
+    A row goes when its id and text were rejected, under whatever language and source.
+    """
+    rejected = judge_quality(docs).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    rejected = broadcast_up_to(rejected.distinct().checkpoint(eager=True), BROADCAST_REJECTED)
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return docs.join(rejected, same, "left_anti")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text statistics and whether it is kept."""
     judged = judge_quality(spark.read.parquet(f"{folder}/documents.parquet"))
