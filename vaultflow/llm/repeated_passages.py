@@ -200,7 +200,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     a window stay whole.  Other columns are ignored, and an empty table gives an
     empty result.  Windows are compared by 64-bit hashes of their words.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(id_col, text_col)
+    if texts.dtypes != [("doc_id", "bigint"), ("text", "string")]:
+        # renaming columns that have their names already would keep Spark from reading one exchange twice
+        texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     with_id = texts.where("doc_id is not null")
 
     def by_doc(marks: DataFrame, repeats) -> DataFrame:
