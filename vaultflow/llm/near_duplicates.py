@@ -7,13 +7,16 @@ is random per bin and the same for all documents (optimal densification).  Two
 documents agree on a bin with a probability equal to their similarity.  Bins are
 joined into bands, and documents that agree on a whole band share a bucket.
 
-Documents with equal sets are one node.  In a bucket only a star is compared: its
-smallest document with every other one.  Buckets whose documents are then still
-in different components are compared again with more centres, sixteen times as
-many each time, until every pair of a bucket is either compared or already
-connected, so the stars lose no link that a bucket holds.  Signatures rule out
-most wrong candidates before any text is fetched; each remaining pair is decided
-on the full shingle sets.
+Documents with equal sets are one node.  In a bucket only a star is compared: the
+document that meets most others in its buckets, such as the text that copies were
+made from, with every other one.  Buckets whose documents are then still in
+different components are compared again with more centres, sixteen times as many
+each time, until every pair of a bucket is either compared or already connected, so
+the stars lose no link that a bucket holds.  Before that, documents leave that can't
+have a link: more than a quarter of their shingles occur in no other document of
+these buckets.  Distant variants of one text, which would otherwise all be compared
+with each other, end there.  Signatures rule out most wrong candidates before any
+text is fetched; each remaining pair is decided on the full shingle sets.
 
 With 50 bands of 5 bins, a pair with a similarity of 0.75 shares no bucket once
 in 700,000 cases, and a more similar pair less often.
@@ -98,13 +101,20 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures agree on at least half of the bins.
+    """Pairs whose signatures agree on at least 60 % of the bins.
 
     At a similarity of 0.75 the expected share is 0.75 with a deviation of 0.03.
     """
     for batch in batches:
         a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint8).reshape(-1, BINS) for i in (2, 3))
-        yield batch.select([0, 1]).filter(pa.array((a == b).sum(axis=1) * 2 >= BINS))
+        yield batch.select([0, 1]).filter(pa.array((a == b).sum(axis=1) * 5 >= BINS * 3))
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
+        for doc, shingles in zip(batch.column(0).to_pylist(), shingle_sets(texts)):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), doc)), pa.array(shingles.view(np.int64))], names=["doc_id", "shingle"])
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,6 +130,22 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+def _needed(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the distinct ``doc_id`` in ``ids``."""
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return texts.join(ids, "doc_id", "left_semi")
+
+
+def _without_lonely(held: DataFrame, texts: DataFrame) -> DataFrame:
+    """Bucket entries without the documents that share too few shingles with all others to have a link."""
+    sizes = held.select("doc_id", "n_shingles").distinct()
+    shingles = _needed(texts, sizes.select("doc_id").distinct().checkpoint(eager=True)).mapInArrow(_shingle_rows, "doc_id long, shingle long")
+    owners = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    own = owners.where("doc_id = last").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+    lonely = own.join(sizes, "doc_id").where((F.col("n_shingles") - F.col("own")) * 100 < F.col("n_shingles") * SIMILAR_PERCENT)
+    return held.join(lonely.select("doc_id"), "doc_id", "left_anti")
+
+
 def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar on their full shingle sets, checkpointed."""
     side = lambda df, id_, value: df.select(F.col("doc_id").alias(id_), F.col(value).alias(f"{value}_{id_}"))
@@ -130,9 +156,7 @@ def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame
         .mapInArrow(_alike, "a long, b long")
         .checkpoint(eager=True)
     )
-    ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    needed = texts.join(ids, "doc_id", "left_semi")
+    needed = _needed(texts, likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct())
     return (
         # the centre, which many pairs have in common, is joined last, so that its text is not copied through a shuffle
         likely.join(side(needed, "b", "text"), "b")
@@ -167,12 +191,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = sets.select(F.explode("bands").alias("bucket"), "doc_id", "n_shingles")
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = placed.join(shared, "bucket").checkpoint(eager=True)
+    met = members.groupBy("doc_id").agg(F.sum("size").alias("met"))
 
     links, components, done, centres = None, None, 0, 1
-    held = members.withColumn("component", F.col("doc_id"))
+    held = members.join(met, "doc_id").withColumn("component", F.col("doc_id"))
     while not held.isEmpty():
-        ranked = held.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id")))
-        star = ranked.where((F.col("rank") <= centres) & (F.col("rank") > done)).drop("rank", "size")
+        ranked = held.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "doc_id")))
+        star = ranked.where(F.col("rank") <= centres).select("bucket", "doc_id", "n_shingles", "component")
         pairs = (
             star.toDF("bucket", "centre", "centre_size", "centre_component")
             .join(held, "bucket")
@@ -186,10 +211,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         links = found if links is None else links.union(found)
         components = connected_components(links, "a", "b").checkpoint(eager=True)
         done, centres = centres, centres * MORE_CENTRES
-        current = members.where(F.col("size") > done).join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        current = current.withColumn("component", F.coalesce("component", "doc_id"))
-        split = current.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        held = current.join(split.select("bucket"), "bucket").select("bucket", "doc_id", "n_shingles", "size", "component").checkpoint(eager=True)
+        # buckets that had more documents than centres and still have several components
+        now = components.withColumnRenamed("node", "doc_id").withColumnRenamed("component", "joined")
+        current = held.join(now, "doc_id", "left").withColumn("component", F.coalesce("joined", "doc_id")).drop("joined")
+        state = current.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("left"))
+        open_ = state.where((F.col("low") < F.col("high")) & (F.col("left") > done)).select("bucket")
+        held = _without_lonely(current.join(open_, "bucket").checkpoint(eager=True), texts).checkpoint(eager=True)
 
     heads = sets.select(*same_set, F.col("doc_id").alias("component_id"))
     if components is not None:
