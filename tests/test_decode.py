@@ -38,12 +38,20 @@ def test_reasons_and_valid_events(spark):
         _msg("__debezium-heartbeat.postgres", 12, b'{"ts_ms":1}'),
         _msg("postgres.public.audit_log", 13, _payload("c", after={"x": 1})),
     ]
+    event = json.dumps(_payload("c", after={"category_id": 7, "category_name": "[Books]"}))
+    # made up: a valid event, or another value, with text behind it
+    trailing = [event + " x", event + "," + event, event + "],[1", event + "}", "12 abc", ""]
+    rows += [_msg(cat, 20 + i, text.encode()) for i, text in enumerate(trailing)]
+    rows.append(_msg(cat, 30, (" " + event + "\n").encode()))
     messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
     reasons = {r.offset: r.reason for r in decode.quarantined(messages).collect()}
+    junk = {20, 21, 22, 23, 24, 25}
+    assert {o for o, r in reasons.items() if r == "bad_json"} == junk | {5}
+    reasons = {o: r for o, r in reasons.items() if o not in junk}
     assert reasons == {3: "tombstone", 4: "not_utf8", 5: "bad_json", 6: "bad_event", 7: "bad_event", 8: "bad_event",
                        9: "bad_event", 11: "bad_event", 12: "heartbeat"}
     events = {r.offset: r for r in decode.valid_events(messages).collect()}
-    assert sorted(events) == [1, 2, 10]
+    assert sorted(events) == [1, 2, 10, 30]
     assert events[10].entity_key == "1|2" and events[10].product_count == 3
     assert events[2].op == "d" and events[2].category_name is None
     assert events[1].commit_ts == dt.datetime(2026, 3, 2, 0, 0)

@@ -107,6 +107,18 @@ def entity_key_of(table: SourceTable, prefix: str = "") -> Column:
     return F.concat_ws("|", *[F.col(prefix + k).cast("string") for k in table.key])
 
 
+def _is_one_value(text: str, boxed: Column) -> Column:
+    """Whether a text is a single JSON value, given the text parsed inside square brackets.
+
+    The parser stops after the first value, so the value is boxed: text behind it
+    then breaks the list or adds to it.  Only a text with a bracket of its own could
+    close the list early, and is parsed as an object's field as well.
+    """
+    alone = F.variant_get(boxed, "$[1]", "variant").isNull()
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return boxed.isNotNull() & alone & (~F.contains(text, F.lit("]")) | field)
+
+
 def _needed_columns(tables: tuple[SourceTable, ...]) -> list[tuple[str, str]]:
     names = {c for t in tables for c in t.column_names}
     return [(n, k) for n, k in WIRE_COLUMNS if n in names]
@@ -132,8 +144,10 @@ def classify_messages(messages: DataFrame, tables: tuple[SourceTable, ...] = SOU
         F.col("value").cast("string").alias("_text"),
     )
     meta = ["topic", "partition", "offset", "arrival_ts", "table_name", "_tombstone"]
-    parsed = raw.select(*meta, F.coalesce(F.is_valid_utf8("_text"), F.lit(True)).alias("_utf8"), "_text").select(
-        *meta, "_utf8", F.when(F.col("_utf8"), F.try_parse_json("_text")).alias("_v")
+    parsed = (
+        raw.select(*meta, F.coalesce(F.is_valid_utf8("_text"), F.lit(True)).alias("_utf8"), "_text")
+        .select(*meta, "_utf8", "_text", F.when(F.col("_utf8"), F.try_parse_json(F.concat(F.lit("["), "_text", F.lit("]")))).alias("_boxed"))
+        .select(*meta, "_utf8", F.when(_is_one_value("_text", F.col("_boxed")), F.variant_get("_boxed", "$[0]", "variant")).alias("_v"))
     )
     v = F.col("_v")
     op = F.try_variant_get(v, "$.payload.op", "string")

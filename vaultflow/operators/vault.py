@@ -268,11 +268,18 @@ def sat_rows(spec: SatSpec, feed: DataFrame) -> DataFrame:
 # Stored tables
 
 
+def _is_missing(error: AnalysisException) -> bool:
+    """True only for a path that does not exist or holds no files; an unreadable table must not pass for a new one."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
         return False
 
 
@@ -283,7 +290,9 @@ def read_stored(spark: SparkSession, path: str, like: DataFrame | None = None) -
         if like is not None:
             reader = reader.schema(like.schema)
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
         return None
 
 

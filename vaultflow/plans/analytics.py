@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from vaultflow.functions.spend import group_by_thresholds
 from vaultflow.functions.temporal import as_date, ntz_to_micros
-from vaultflow.model import CUSTOMERS, DELIVERIES, MANUFACTURERS, PRICE_CHANGE, PRODUCTS, PURCHASES
+from vaultflow.model import CUSTOMERS, DELIVERIES, MANUFACTURERS, PRICE_CHANGE, PRODUCTS, PURCHASE_ITEMS, PURCHASES
 from vaultflow.operators.asof import asof_lookup
 from vaultflow.operators.graph import bipartite_components
 from vaultflow.operators.ranking import value_counts_cumulative
@@ -61,11 +61,14 @@ def manufacturer_monthly_gmv(spark: SparkSession, folder: str) -> DataFrame:
 def top_products_per_category(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """The ``top`` products of every category by all-time GMV (ties by product id).
 
-    The rank filter becomes a per-partition top-k before the shuffle, so a
+    Lines are summed per product before products are joined, so a product that is in
+    every basket reaches the join as one row.  The rank filter becomes a per-partition top-k before the shuffle, so a
     large category sends only its local leaders across the network.
     """
-    lines = SourceData(spark, folder).sales_lines().filter(F.col("category_id").isNotNull())
-    per_product = lines.groupBy("category_id", "product_id").agg(F.sum("amount").alias("amount"))
+    src = SourceData(spark, folder)
+    lines = src.state(PURCHASE_ITEMS).join(src.state(PURCHASES), "purchase_id", "left_semi")
+    sold = lines.groupBy("product_id").agg(F.sum(F.col("product_count") * F.col("product_price")).alias("amount"))
+    per_product = sold.join(src.state(PRODUCTS).filter(F.col("category_id").isNotNull()).select("product_id", "category_id"), "product_id")
     w = Window.partitionBy("category_id").orderBy(F.col("amount").desc(), F.col("product_id"))
     return (
         per_product.withColumn("rank", F.row_number().over(w))
@@ -308,20 +311,21 @@ def category_demand_forecast(
     spark: SparkSession,
     folder: str,
     history_end: _dt.date = _dt.date(2026, 6, 30),
-    weeks: int = 4,
+    half_life_weeks: float = 3.0,
     horizon_days: int = 7,
     run_ts: _dt.datetime = _dt.datetime(2026, 7, 1, 4, 55),
 ) -> DataFrame:
-    """Next week's daily GMV per category name: the mean of the same weekday over the last ``weeks`` weeks.
+    """Next week's daily GMV per category name: a weighted mean of all its past same weekdays.
 
-    A seasonal-naive forecast from the daily category mart; each category's
-    history is a few dozen rows, so the work is one grouped aggregate.
+    A day's weight halves every ``half_life_weeks``, so recent weeks lead without
+    any of the history being left out.  The work is one grouped aggregate over the
+    daily category mart.
     """
     end = as_date(history_end)
-    start = end - _dt.timedelta(days=7 * weeks - 1)
-    rows = category_gmv_backfill_rows(SourceData(spark, folder), run_ts, start, end)
+    rows = category_gmv_backfill_rows(SourceData(spark, folder), run_ts, end=end)
+    weight = F.pow(F.lit(0.5), F.date_diff(F.lit(end), "business_date") / (7 * half_life_weeks))
     profile = rows.groupBy("category_name", F.dayofweek("business_date").alias("_dow")).agg(
-        F.avg("category_gmv").alias("_mean"), F.count(F.lit(1)).alias("basis_days")
+        (F.sum(weight * F.col("category_gmv")) / F.sum(weight)).alias("_mean"), F.count(F.lit(1)).alias("basis_days")
     )
     days = profile.select(
         "category_name",
