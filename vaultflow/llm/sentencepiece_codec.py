@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from vaultflow.llm.pieces import SPACE, PieceModel, load, read_model, tokenizer_file
 
-# Encoded runs that a Python worker remembers (about 150 MB), and neighbours it has judged.
-KNOWN_RUNS, KNOWN_PAIRS = 600_000, 1_000_000
+# Encoded runs and parts of runs that a Python worker remembers (about 200 MB), and neighbours it has judged.
+KNOWN_RUNS, KNOWN_PARTS, KNOWN_PAIRS = 350_000, 350_000, 1_000_000
 # Texts are worked through in slices of about this many characters.
 SLICE_CHARS = 1 << 20
 
@@ -43,6 +43,9 @@ class Encoder:
         self.unknown_score = min(model.score[i] for i in model.ids.values()) - 10
         self.stable: dict[tuple[str, str], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.parts: dict[str, tuple[int, ...]] = {}
+        # two characters that follow each other in no piece are always in different pieces: all paths meet there
+        self.inside = {piece[i : i + 2] for piece in model.ids for i in range(len(piece) - 1)}
 
     def merged(self, text: str) -> list[str]:
         """A short text merged by rank, the leftmost of equals first."""
@@ -114,9 +117,24 @@ class Encoder:
         return out[::-1]
 
     def run_ids(self, run: str) -> tuple[int, ...]:
+        text, inside, parts = SPACE + run, self.inside, self.parts
+        if len(parts) >= KNOWN_PARTS:
+            parts.clear()
+        out: list[int] = []
+        begin = 0
+        for end in [i for i in range(1, len(text)) if text[i - 1 : i + 1] not in inside] + [len(text)]:
+            part = text[begin:end]
+            found = parts.get(part)
+            if found is None:
+                found = parts[part] = self._part_ids(part)
+            out += found
+            begin = end
+        return tuple(out)
+
+    def _part_ids(self, part: str) -> tuple[int, ...]:
         ids, byte_ids = self.model.ids, self.model.byte_ids
         out: list[int] = []
-        for piece in self.pieces(SPACE + run):
+        for piece in self.pieces(part):
             if piece in ids:
                 out.append(ids[piece])
             else:
