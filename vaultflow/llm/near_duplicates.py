@@ -12,11 +12,12 @@ document that meets most others in its buckets, such as the text that copies wer
 made from, with every other one.  Buckets whose documents are then still in
 different components are compared again with more centres, sixteen times as many
 each time, until every pair of a bucket is either compared or already connected, so
-the stars lose no link that a bucket holds.  Before that, documents leave that can't
-have a link: more than a quarter of their shingles occur in no other document of
-these buckets.  Distant variants of one text, which would otherwise all be compared
-with each other, end there.  Signatures rule out most wrong candidates before any
-text is fetched; each remaining pair is decided on the full shingle sets.
+the stars lose no link that a bucket holds.  Most distant variants of one text would
+then be compared with each other.  Two counts rule their pairs out beforehand: how
+many shingles a document shares with the bucket's centre, and how many others occur
+in any second document.  Two documents share at most the smaller of each count.
+Signatures rule out most wrong candidates before any text is fetched; each remaining
+pair is decided on the full shingle sets.
 
 With 50 bands of 5 bins, a pair with a similarity of 0.75 shares no bucket once
 in 700,000 cases, and a more similar pair less often.
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultflow.llm.wordhash import Words, chunks, mix
@@ -117,17 +118,23 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), doc)), pa.array(shingles.view(np.int64))], names=["doc_id", "shingle"])
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = [batch.column(i).to_pylist() for i in (0, 1)]
+        ids = batch.column(0).to_pylist()
         texts = [batch.column(i).cast(pa.binary()).to_pylist() for i in (2, 3)]
-        keep, centre, centre_set = [], None, None
+        common, total, centre, centre_set = [], [], None, None
         for i, other in enumerate(shingle_sets(texts[1])):
-            if centre != (ids[0][i], texts[0][i]):
-                centre, centre_set = (ids[0][i], texts[0][i]), next(shingle_sets([texts[0][i]]))
-            common = len(np.intersect1d(centre_set, other, assume_unique=True))
-            keep.append(100 * common >= SIMILAR_PERCENT * (len(centre_set) + len(other) - common))
-        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            if centre != (ids[i], texts[0][i]):
+                centre, centre_set = (ids[i], texts[0][i]), next(shingle_sets([texts[0][i]]))
+            common.append(len(np.intersect1d(centre_set, other, assume_unique=True)))
+            total.append(len(centre_set) + len(other))
+        columns = [*batch.columns[:2], pa.array(common, pa.int64()), pa.array(total, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "common", "total"])
+
+
+def _similar(common: Column, total: Column) -> Column:
+    """Whether two sets with ``total`` members together, of which they share ``common``, are similar enough."""
+    return common * 100 >= (total - common) * SIMILAR_PERCENT
 
 
 def _needed(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -136,14 +143,40 @@ def _needed(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return texts.join(ids, "doc_id", "left_semi")
 
 
-def _without_lonely(held: DataFrame, texts: DataFrame) -> DataFrame:
-    """Bucket entries without the documents that share too few shingles with all others to have a link."""
-    sizes = held.select("doc_id", "n_shingles").distinct()
-    shingles = _needed(texts, sizes.select("doc_id").distinct().checkpoint(eager=True)).mapInArrow(_shingle_rows, "doc_id long, shingle long")
-    owners = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-    own = owners.where("doc_id = last").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
-    lonely = own.join(sizes, "doc_id").where((F.col("n_shingles") - F.col("own")) * 100 < F.col("n_shingles") * SIMILAR_PERCENT)
-    return held.join(lonely.select("doc_id"), "doc_id", "left_anti")
+def _overlaps(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) with ``common``, the shingles both have, and ``total``, the sum of their set sizes."""
+    side = lambda id_: needed.select(F.col("doc_id").alias(id_), F.col("text").alias(f"text_{id_}"))
+    needed = _needed(texts, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
+    # the centre, which many pairs have in common, is joined last, so that its text is not copied through a shuffle
+    joined = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
+    return joined.mapInArrow(_common, "a long, b long, common long, total long")
+
+
+def _bounded(held: DataFrame, texts: DataFrame) -> DataFrame:
+    """Bucket entries with counts that bound what two of them can share; documents that can't have a link are left out.
+
+    ``near`` counts the shingles shared with the bucket's first centre, ``far`` the others
+    that a second document has.  Ids with several texts have no bound of their own.
+    """
+    needed = _needed(texts, held.select("doc_id").distinct().checkpoint(eager=True))
+    owners = needed.mapInArrow(_shingle_rows, "doc_id long, shingle long").groupBy("shingle")
+    owners = owners.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
+    own = owners.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+    single = needed.groupBy("doc_id").agg(F.count(F.lit(1)).alias("texts")).where("texts = 1")
+    known = single.join(own, "doc_id", "left").select("doc_id", F.coalesce("own", F.lit(0)).alias("own"))
+    open_ = (
+        held.drop("near", "far")
+        .join(known, "doc_id", "left")
+        .where(F.col("own").isNull() | ((F.col("n_shingles") - F.col("own")) * 100 >= F.col("n_shingles") * SIMILAR_PERCENT))
+        .checkpoint(eager=True)
+    )
+    centres = open_.where("own is not null").groupBy("bucket").agg(F.min_by("doc_id", F.struct(-F.col("met"), "doc_id")).alias("centre"))
+    placed = open_.join(centres, "bucket", "left").checkpoint(eager=True)
+    pairs = placed.where("own is not null").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct().checkpoint(eager=True)
+    shared = _overlaps(pairs, texts).select(F.col("a").alias("centre"), F.col("b").alias("doc_id"), F.col("common").alias("near"))
+    far = F.greatest(F.col("n_shingles") - F.col("own") - F.col("near"), F.lit(0))
+    bounds = placed.join(shared, ["centre", "doc_id"], "left").withColumn("far", F.coalesce(far, "n_shingles"))
+    return bounds.withColumn("near", F.when(F.col("own").isNull(), F.col("n_shingles")).otherwise(F.col("near"))).drop("own", "centre")
 
 
 def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -156,15 +189,7 @@ def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame
         .mapInArrow(_alike, "a long, b long")
         .checkpoint(eager=True)
     )
-    needed = _needed(texts, likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct())
-    return (
-        # the centre, which many pairs have in common, is joined last, so that its text is not copied through a shuffle
-        likely.join(side(needed, "b", "text"), "b")
-        .join(side(needed, "a", "text"), "a")
-        .select("a", "b", "text_a", "text_b")
-        .mapInArrow(_linked, "a long, b long")
-        .checkpoint(eager=True)
-    )
+    return _overlaps(likely, texts).where(_similar(F.col("common"), F.col("total"))).select("a", "b").checkpoint(eager=True)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -194,16 +219,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = members.groupBy("doc_id").agg(F.sum("size").alias("met"))
 
     links, components, done, centres = None, None, 0, 1
-    held = members.join(met, "doc_id").withColumn("component", F.col("doc_id"))
+    held = members.join(met, "doc_id").withColumns({"component": F.col("doc_id"), "near": F.col("n_shingles"), "far": F.lit(0)})
     while not held.isEmpty():
         ranked = held.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "doc_id")))
-        star = ranked.where(F.col("rank") <= centres).select("bucket", "doc_id", "n_shingles", "component")
+        star = ranked.where(F.col("rank") <= centres).select("bucket", "doc_id", "n_shingles", "component", "near", "far")
+        most = F.least("near", "centre_near") + F.least("far", "centre_far")
         pairs = (
-            star.toDF("bucket", "centre", "centre_size", "centre_component")
+            star.toDF("bucket", "centre", "centre_size", "centre_component", "centre_near", "centre_far")
             .join(held, "bucket")
             .where("component != centre_component")
-            # sets of too different sizes can't reach the similarity
-            .where(F.least("n_shingles", "centre_size") * 100 >= F.greatest("n_shingles", "centre_size") * SIMILAR_PERCENT)
+            .where(_similar(most, F.col("n_shingles") + F.col("centre_size")))
             .select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b"))
             .distinct()
         )
@@ -216,7 +241,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         current = held.join(now, "doc_id", "left").withColumn("component", F.coalesce("joined", "doc_id")).drop("joined")
         state = current.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("left"))
         open_ = state.where((F.col("low") < F.col("high")) & (F.col("left") > done)).select("bucket")
-        held = _without_lonely(current.join(open_, "bucket").checkpoint(eager=True), texts).checkpoint(eager=True)
+        held = _bounded(current.join(open_, "bucket").checkpoint(eager=True), texts).checkpoint(eager=True)
 
     heads = sets.select(*same_set, F.col("doc_id").alias("component_id"))
     if components is not None:
