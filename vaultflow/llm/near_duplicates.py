@@ -10,7 +10,7 @@ joined into bands, and documents that agree on a whole band share a bucket.
 Documents with equal sets are one node.  In a bucket only a star is compared: the
 document that meets most others in its buckets, such as the text that copies were
 made from, with every other one.  Buckets whose documents are then still in
-different components are compared again with more centres, sixteen times as many
+different components are compared again with more centres, 256 times as many
 each time, until every pair of a bucket is either compared or already connected, so
 the stars lose no link that a bucket holds.  Most distant variants of one text would
 then be compared with each other.  Two counts rule their pairs out beforehand: how
@@ -40,7 +40,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, BAND_BINS = 50, 5
 BINS = BANDS * BAND_BINS
-MORE_CENTRES = 16
+MORE_CENTRES = 256
 # Lists of ids up to this length (16 MB) are sent to every task instead of shuffling the texts.
 BROADCAST_IDS = 1_000_000
 
@@ -218,7 +218,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = placed.join(shared, "bucket").checkpoint(eager=True)
     met = members.groupBy("doc_id").agg(F.sum("size").alias("met"))
 
-    links, components, done, centres = None, None, 0, 1
+    components = docs.sparkSession.createDataFrame([], "node long, component long")
+    done, centres = 0, 1
     held = members.join(met, "doc_id").withColumns({"component": F.col("doc_id"), "near": F.col("n_shingles"), "far": F.lit(0)})
     while not held.isEmpty():
         ranked = held.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "doc_id")))
@@ -233,21 +234,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .distinct()
         )
         found = _links(pairs, sets, texts)
-        links = found if links is None else links.union(found)
-        components = connected_components(links, "a", "b").checkpoint(eager=True)
+        if not found.isEmpty():
+            # earlier components are stars already, so only the new links take passes
+            components = connected_components(found.union(components), "a", "b").checkpoint(eager=True)
         done, centres = centres, centres * MORE_CENTRES
         # buckets that had more documents than centres and still have several components
         now = components.withColumnRenamed("node", "doc_id").withColumnRenamed("component", "joined")
         current = held.join(now, "doc_id", "left").withColumn("component", F.coalesce("joined", "doc_id")).drop("joined")
         state = current.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("left"))
         open_ = state.where((F.col("low") < F.col("high")) & (F.col("left") > done)).select("bucket")
-        held = _bounded(current.join(open_, "bucket").checkpoint(eager=True), texts).checkpoint(eager=True)
+        held = current.join(open_, "bucket").checkpoint(eager=True)
+        if done == 1:
+            held = _bounded(held, texts).checkpoint(eager=True)
 
-    heads = sets.select(*same_set, F.col("doc_id").alias("component_id"))
-    if components is not None:
-        heads = heads.join(components.withColumnRenamed("node", "component_id"), "component_id", "left").select(
-            *same_set, F.coalesce("component", "component_id").alias("component_id")
-        )
+    joined = components.withColumnRenamed("node", "doc_id")
+    heads = sets.join(joined, "doc_id", "left").select(*same_set, F.coalesce("component", "doc_id").alias("component_id"))
     return (
         prints.select("doc_id", *same_set)
         .join(heads, same_set, "left")
