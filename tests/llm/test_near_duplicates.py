@@ -61,6 +61,29 @@ def test_against_all_pairs(spark):
     assert near_duplicates(df.limit(0)).count() == 0
 
 
+def test_distant_variants_of_one_text(spark):
+    """Links among variants that are not linked with the text they were made from, some under an id with two texts."""
+    rng = random.Random(5)
+    text = ["w%d" % i for i in range(120)]
+    rows = [(1, " ".join(text))]
+    families = []
+    for _ in range(12):
+        family = list(text)
+        for at in rng.sample(range(120), 6):
+            family[at] = "f%d" % rng.randrange(10**6)
+        families.append(family)
+    for doc in range(2, 150):
+        own = list(rng.choice(families))
+        for at in rng.sample(range(120), rng.randrange(0, 5)):
+            own[at] = "x%d" % rng.randrange(10**6)
+        rows.append((doc, " ".join(own)))
+    rows += [(doc, " ".join("y%d" % rng.randrange(10**6) for _ in range(20))) for doc in range(2, 150, 10)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    expected = {(doc, component) for doc, _, component, _ in plain(rows)}
+    assert len({component for _, component in expected}) > 5
+    assert {(r.doc_id, r.component_id) for r in near_duplicates(df).collect()} == expected
+
+
 def test_signatures_estimate_similarity():
     rng = random.Random(3)
     for size, changed in ((8, 1), (40, 3), (400, 10), (4000, 300)):

@@ -247,6 +247,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if done == 1:
             held = _bounded(held, texts).checkpoint(eager=True)
 
+    # an id with several texts joins the groups of all of them
+    repeated = prints.where("n_shingles > 0").groupBy("doc_id").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    shown_by = sets.select(*same_set, F.col("doc_id").alias("shown_by"))
+    same_id = prints.join(repeated, "doc_id").join(shown_by, same_set).select("doc_id", "shown_by").where("doc_id != shown_by").checkpoint(eager=True)
+    if not same_id.isEmpty():
+        components = connected_components(same_id.toDF("a", "b").union(components), "a", "b")
     joined = components.withColumnRenamed("node", "doc_id")
     heads = sets.join(joined, "doc_id", "left").select(*same_set, F.coalesce("component", "doc_id").alias("component_id"))
     return (
