@@ -64,6 +64,24 @@ def test_credentials_are_learned_from_votes(spark):
     assert find_personal_data(df.limit(0)).count() == 0
 
 
+def test_known_keys_among_slugs_and_paths(spark):
+    """Invented keys and tokens, few among many titles, dated paths and numbers that are as long."""
+    rng = random.Random(8)
+    pick = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    word = lambda: pick("abcdefghijklmnoprstuvw", rng.randrange(2, 11))
+    mixed = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    for slugs, paths in ((3000, 0), (8000, 8000)):
+        texts = [(f"see {'-'.join(word() for _ in range(4))}-long-{rng.randrange(1990, 2030)} for more", False) for _ in range(slugs)]
+        texts += [(f'<a href="/{rng.randrange(1990, 2030)}/05/{rng.randrange(10, 29)}/{word()}-{word()}-{word()}">', False) for _ in range(paths)]
+        texts += [(f"number {pick('123456789', 17)} end", False) for _ in range(2000)]
+        texts += [(f"the token {pick(mixed, 39)}7 end", True) for _ in range(100)]
+        texts += [(f"we saw AKIA{pick('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', 15)}7 there", True) for _ in range(50)]
+        texts += [(f"we saw {pick(mixed, 39)}7 there", True) for _ in range(20)]
+        df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+        found = {r.doc_id for r in find_personal_data(df).collect() if any(s.kind == "credential" for s in r.personal_data)}
+        assert found == {i for i, (_, secret) in enumerate(texts) if secret}
+
+
 def test_reliabilities_separate_agreeing_labelers():
     chance = reliabilities([((1, 1, 0), 90), ((-1, 0, -1), 100), ((0, 1, 0), 10), ((0, 0, -1), 10)])
     assert chance[0] > 0.9 > 0.1 > chance[1]

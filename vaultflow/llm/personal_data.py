@@ -5,9 +5,9 @@ patterns and checksums decide.  Credentials have none: any long mix of letters a
 digits may be one.  For these, several weak labelers vote yes, no or nothing: the
 form of the value, a list of known prefixes, and the words and signs in front of it.
 Expectation-maximisation estimates from their agreement how reliable each labeler
-is and how likely each candidate is a credential, and a logistic regression is
-trained on these probabilities.  It judges every candidate, also those on which the
-labelers are silent.
+is, which share of the candidates are credentials and how likely each one is.  A
+logistic regression trained on these probabilities judges by the value alone, so that
+it also finds credentials on which the labelers are silent.
 
 Spans are found by marking matches in the text with a control character and adding
 up the lengths of the pieces between the marks.
@@ -44,6 +44,10 @@ _CONTEXT_CHARS = 24
 PREFIXES = ["AKIA", "ASIA", "ghp_", "gho_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-", "AIza", "eyJ"]
 ANNOUNCING = ["token", "secret", "password", "passwd", "api key", "api_key", "apikey", "access key", "bearer", "passwort", "contraseña", "mot de passe"]
 
+# How often each labeler's votes are taken to be right before their agreement is known.  A sign of assignment says little by itself.
+TRUST = {"form": 0.9, "prefix": 0.9, "announced": 0.9, "assigned": 0.3}
+_HEX = "^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"
+
 
 def _matches(text: Column, kind: str) -> Column:
     """All leftmost matches of a kind's pattern, with their places in code points and the text in front."""
@@ -83,12 +87,17 @@ def checked_spans(text: Column) -> Column:
     return F.concat(*(F.filter(_matches(text, kind), _valid) for kind in KINDS[:4]))
 
 
+def _joined_words(value: Column) -> Column:
+    """Whether a value is words and numbers joined by signs, as in the titles and dates of web addresses."""
+    return value.rlike("[A-Za-z0-9][_+/=-]++[A-Za-z0-9]") & ~value.rlike("[A-Za-z][0-9]|[0-9][A-Za-z]")
+
+
 def _votes(span: Column) -> dict[str, Column]:
     """1 for a credential, -1 against it, 0 for no opinion."""
     value, before = span["value"], F.lower(span["before"])
     announced = r"(?:" + "|".join(ANNOUNCING) + r")\W{0,6}$"
     return {
-        "form": F.when(value.rlike("^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"), 1).when(value.rlike("^[0-9=+/_-]*$"), -1).otherwise(0),
+        "form": F.when(value.rlike(_HEX), 1).when(value.rlike("^[0-9=+/_-]*$") | _joined_words(value), -1).otherwise(0),
         "prefix": F.when(value.rlike(f"^(?:{'|'.join(PREFIXES)})"), 1).otherwise(0),
         "announced": F.when(before.rlike(announced), 1).otherwise(0),
         "assigned": F.when(before.rlike(r"[=:]\s*[\"']?$"), 1).otherwise(0),
@@ -96,39 +105,67 @@ def _votes(span: Column) -> dict[str, Column]:
 
 
 def _features(span: Column) -> dict[str, Column]:
-    """Properties of a candidate for the classifier, each with few values."""
-    value = span["value"]
+    """Properties of a candidate's value for the classifier, each with few values.
+
+    The text in front is left out: most known credentials are announced, and the
+    classifier would take every other one for ordinary text.
+    """
+    value, votes = span["value"], _votes(span)
     digits = F.length(F.regexp_replace(value, "[^0-9]", "")) / F.length(value)
     return {
         "length": F.least(F.floor(F.length(value) / 8), F.lit(6)) / 6.0,
         "digits": F.floor(digits * 5) / 5.0,
         "only_digits": (digits == 1).cast("double"),
         "long_word": value.rlike("[A-Za-z]{8}").cast("double"),
-        "quoted": span["before"].rlike("[\"']$").cast("double"),
-        "announced": (_votes(span)["announced"] == 1).cast("double"),
+        "joined_words": _joined_words(value).cast("double"),
+        "hex": (votes["form"] == 1).cast("double"),
+        "prefix": (votes["prefix"] == 1).cast("double"),
     }
 
 
-def reliabilities(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> list[float]:
+def _logit(p: float) -> float:
+    p = min(max(p, 1e-9), 1 - 1e-9)
+    return math.log(p / (1 - p))
+
+
+def reliabilities(patterns: list[tuple[tuple[int, ...], int]], trust: list[float] | None = None, rounds: int = 50) -> list[float]:
     """Expectation-maximisation over vote patterns and their counts: each pattern's probability of being a yes.
 
-    A labeler's reliability is how often its votes agree with these probabilities; a
-    labeler without an opinion says nothing about a candidate.
+    A labeler's reliability is halfway between its ``trust`` and how often its votes
+    agree with these probabilities, so that one which never meets another keeps its
+    trust.  The share of yes among all candidates is estimated too.  It is where every
+    candidate starts from, and one without votes ends below it: the more of the known
+    yes the labelers find, the fewer can be among those on which all are silent.
     """
-    chance = [0.9 if sum(votes) > 0 else 0.1 if sum(votes) < 0 else 0.5 for votes, _ in patterns]
+    labelers = range(len(patterns[0][0]))
+    trust = trust or [0.9 for _ in labelers]
+    total = sum(n for _, n in patterns)
+    chance = [0.9 if sum(votes) > 0 else 0.1 if sum(votes) < 0 else 0.5 if any(votes) else 0.0 for votes, _ in patterns]
     for _ in range(rounds):
-        weights = []
-        for labeler in range(len(patterns[0][0])):
+        known = sum(n * p for (_, n), p in zip(patterns, chance))
+        share = _logit(known / total)
+        yes, no, silent = [], [], 0.0
+        for labeler in labelers:
             voted = [(votes[labeler], n, p) for (votes, n), p in zip(patterns, chance) if votes[labeler]]
             right = sum(n * (p if vote > 0 else 1 - p) for vote, n, p in voted)
-            wrong = sum(n for _, n, _ in voted) - right
-            weights.append(math.log((right + 1) / (wrong + 1)))
-        chance = [1 / (1 + math.exp(-max(-30.0, min(30.0, sum(v * w for v, w in zip(votes, weights)))))) for votes, _ in patterns]
+            reliable = _logit((trust[labeler] + right / max(1, sum(n for _, n, _ in voted))) / 2)
+            yes.append(max(0.0, reliable - share))
+            no.append(max(0.0, reliable))
+            found = sum(n * p for vote, n, p in voted if vote > 0)
+            silent += math.log((known - found + 1) / (known + 2))
+        scores = [share + (sum(yes[i] if v > 0 else -no[i] for i, v in enumerate(votes) if v) if any(votes) else silent) for votes, _ in patterns]
+        chance = [1 / (1 + math.exp(-max(-30.0, min(30.0, score)))) for score in scores]
     return chance
 
 
-def fit_credentials(docs: DataFrame) -> dict[str, float] | None:
-    """Train the classifier on all candidates of ``docs``; its weights by feature, or None without candidates.
+def _pattern(votes: dict[str, Column]) -> Column:
+    return F.concat_ws(",", *(vote.cast("string") for vote in votes.values()))
+
+
+def fit_credentials(docs: DataFrame) -> tuple[dict[str, float], list[str]] | None:
+    """Train on all candidates of ``docs``: the classifier's weights by feature, and the vote patterns that mean a credential.
+
+    None without candidates.
 
     Votes and features have few values, so the candidates are counted by pattern and
     only these counts, some hundreds at most, take part in the training.
@@ -140,14 +177,16 @@ def fit_credentials(docs: DataFrame) -> dict[str, float] | None:
     counted = found.select(*columns).groupBy(*(f"v_{k}" for k in votes), *features).count().collect()
     if not counted:
         return None
-    chances = reliabilities([(tuple(row[f"v_{k}"] for k in votes), row["count"]) for row in counted])
+    patterns = [tuple(row[f"v_{k}"] for k in votes) for row in counted]
+    chances = reliabilities([(pattern, row["count"]) for pattern, row in zip(patterns, counted)], [TRUST[k] for k in votes])
     rows = []
     for row, chance in zip(counted, chances):
         point = Vectors.dense([row[k] for k in features])
         rows += [(point, 1.0, chance * row["count"]), (point, 0.0, (1 - chance) * row["count"])]
     training = docs.sparkSession.createDataFrame(rows, ["features", "label", "weight"])
     model = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False).fit(training)
-    return {"": model.intercept} | dict(zip(features, map(float, model.coefficients)))
+    weights = {"": model.intercept} | dict(zip(features, map(float, model.coefficients)))
+    return weights, sorted({",".join(map(str, pattern)) for pattern, chance in zip(patterns, chances) if chance > 0.5})
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -158,15 +197,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows and other columns stay, a column of that name is replaced, and a null text has
     no spans.
     """
-    weights = fit_credentials(docs)
+    fitted = fit_credentials(docs)
     text = F.coalesce("text", F.lit(""))
 
     def likely(span: Column) -> Column:
-        features = _features(span)
-        return sum((features[k] * w for k, w in weights.items() if k), F.lit(weights[""])) > 0
+        (weights, elected), features = fitted, _features(span)
+        return _pattern(_votes(span)).isin(elected) | (sum((features[k] * w for k, w in weights.items() if k), F.lit(weights[""])) > 0)
 
     def with_credentials(checked: Column) -> Column:
-        if weights is None:
+        if fitted is None:
             return checked
         apart = lambda c: ~F.exists(checked, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
         return F.concat(checked, F.filter(_matches(text, "credential"), lambda c: likely(c) & apart(c)))
