@@ -48,3 +48,14 @@ def test_junk_is_rejected_and_clean_text_kept(spark):
     assert {r.doc_id for r in got if not r.kept} == junk
     assert sorted(r.doc_id for r in keep_good_documents(df).collect()) == sorted(r[0] for r in rows if not r[4])
     assert judge_quality(df.limit(0)).count() == 0
+
+
+def test_junk_is_rejected_where_a_third_is_junk(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(900):
+        junk = i % 20 < 7  # made-up junk: a symbol behind every other word
+        words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randrange(1, 10))) for _ in range(rng.randrange(60, 600))]
+        rows.append((i, " ".join(w + rng.choice(["###", ""]) if junk else w for w in words), "en", "web", junk))
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, junk boolean").repartition(5)
+    assert {r.doc_id for r in judge_quality(df).collect() if not r.kept} == {r[0] for r in rows if r[4]}

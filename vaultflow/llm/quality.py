@@ -2,9 +2,9 @@
 
 Every document gets a few statistics of its text.  For each language and source the
 centre and spread of these statistics are estimated by minimum covariance
-determinant: from the three quarters of the documents that lie closest together,
-found by estimating and re-selecting in turns.  Junk therefore doesn't widen the
-estimate that is to reveal it.  Documents too far from the centre, by Mahalanobis
+determinant: from the half of the documents that lie closest together, found by
+estimating and re-selecting in turns.  Junk therefore doesn't widen the estimate that
+is to reveal it, as long as most documents are clean.  Documents too far from the centre, by Mahalanobis
 distance, are rejected.
 """
 
@@ -20,10 +20,10 @@ from vaultflow.session import scratch_root
 
 # A source with fewer documents in a language is judged with the language's other small sources.
 SMALLEST_GROUP = 100
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 RESELECTIONS = 4
-# What makes the spread of the closest 75 % of a four-dimensional normal distribution that of all of it.
-CORE_TO_ALL = 1.4865
+# What makes the spread of the closest half of a four-dimensional normal distribution that of all of it.
+CORE_TO_ALL = 2.1091
 # Squared distance that one normally distributed document in a hundred million exceeds: clean texts have longer tails.
 FARTHEST = 43.0
 # Up to this many distinct repeated windows are looked up one by one; more are found by sorting.
