@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from vaultflow.llm.decontamination import contamination
+from vaultflow.llm.decontamination import contamination, find_benchmark_passages
 
 
 def words(text):
@@ -50,3 +50,10 @@ def test_against_plain_search(spark):
     assert sorted(map(tuple, got), key=repr) == plain(docs, items)
     assert not contamination(df, bench.limit(0)).where("benchmark_hits.contaminated").count()
     assert contamination(df.limit(0), bench).count() == 0
+
+
+def test_greek_capitals_without_spaces(spark):
+    words = [first + "ΟΜΟΣ" for first in "ΑΒΓΔΕΖΗΘΙΚ"]
+    docs = spark.createDataFrame([(1, ".".join(words) + ".ΕΙΝΑΙ"), (2, "ΕΙΝΑΙ")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", " ".join(words))], "item_id string, text string")
+    assert [(r.doc_id, r["items"]) for r in find_benchmark_passages(docs, benchmark).collect()] == [(1, ["a"])]

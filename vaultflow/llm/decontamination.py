@@ -41,13 +41,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not lengths:
         lengths = [WINDOW]
 
-    # lower() may also change letters other than A-Z: it finds no less, and equal words are asked for below
-    scanned = texts.withColumn("words", words_of(F.lower("text"), NOT_ALPHANUMERIC))
-    coarse = items.withColumn("words", F.transform("words", lambda w: F.lower(w)))
+    # not lower(): it writes a Greek sigma by what follows the word, so that equal words may differ
+    scanned = texts.withColumn("words", words_of(ascii_lower(F.col("text")), NOT_ALPHANUMERIC))
     suspicious = []
     for length in lengths:
         half = (length + 1) // 2
-        parts = coarse.where(F.size("words") >= length if length == WINDOW else F.size("words") == length)
+        parts = items.where(F.size("words") >= length if length == WINDOW else F.size("words") == length)
         wanted = parts.select(F.explode(windows_of(F.col("words"), half, F.xxhash64)).alias("part")).distinct()
         probes = windows_of(F.col("words"), half, F.xxhash64, step=length - half + 1)
         found = scanned.select("doc_id", F.explode(probes).alias("part")).join(broadcast_up_to(wanted, BROADCAST_WINDOWS), "part", "left_semi")
