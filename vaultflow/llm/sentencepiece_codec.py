@@ -12,12 +12,16 @@ sequence of pieces is that result exactly when every two neighbours are the
 result for their own joined text, so the search admits a piece only next to one
 it is stable with, and one path survives per position.  Both give the ids of the
 SentencePiece library.
+
+The path to a position depends only on the text before it, so the short parts that a
+slice of texts holds are searched in sorted order, each from where it begins to differ
+from the one before.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +30,10 @@ from pyspark.sql import functions as F
 
 from vaultflow.llm.pieces import SPACE, PieceModel, load, read_model, tokenizer_file
 
-# Encoded runs and parts of runs that a Python worker remembers (about 200 MB), and neighbours it has judged.
-KNOWN_RUNS, KNOWN_PARTS, KNOWN_PAIRS = 350_000, 350_000, 1_000_000
+# Encoded runs, parts of runs and judged neighbours that a Python worker remembers: about 30 MB each.
+KNOWN_RUNS, KNOWN_PARTS, KNOWN_PAIRS = 150_000, 150_000, 300_000
+# Longer runs and parts are not remembered.
+KNOWN_CHARS = 48
 # Texts are worked through in slices of about this many characters.
 SLICE_CHARS = 1 << 20
 
@@ -35,119 +41,181 @@ SLICE_CHARS = 1 << 20
 class Encoder:
     def __init__(self, model: PieceModel):
         self.model = model
+        # the lengths of the pieces that can end with given characters, longest first: by the last three of them,
+        # and where no piece ends with those, by the last two and the last one
         lengths: dict[str, set[int]] = {}
         for piece in model.ids:
-            lengths.setdefault(piece[-2:], {1} if piece[-1] in model.ids else set()).add(len(piece))
-        # for every two characters, the lengths of the pieces that can end with them, longest first
+            ends = {n for n in range(1, min(len(piece), 3)) if piece[-n:] in model.ids}
+            lengths.setdefault(piece[-3:], set()).update(ends | {len(piece)})
         self.lengths = {c: sorted(n, reverse=True) for c, n in lengths.items()}
         self.unknown_score = min(model.score[i] for i in model.ids.values()) - 10
-        self.stable: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.parts: dict[str, tuple[int, ...]] = {}
+        # whether a piece (or none, or an unknown character) and the next one stay as they are when merged together
+        self.stable: dict[int, bool] = {}
+        self.edges: dict[int, tuple | None] = {}
+        self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         # two characters that follow each other in no piece are always in different pieces: all paths meet there
         self.inside = {piece[i : i + 2] for piece in model.ids for i in range(len(piece) - 1)}
 
-    def merged(self, text: str) -> list[str]:
-        """A short text merged by rank, the leftmost of equals first."""
-        ids, score, parts = self.model.ids, self.model.score, list(text)
-        while len(parts) > 1:
-            joined = [ids.get(a + b) for a, b in zip(parts, parts[1:])]
-            best = max((i for i in range(len(joined)) if joined[i] is not None), key=lambda i: (score[joined[i]], -i), default=None)
-            if best is None:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return parts
-
-    def _fits(self, left: str, right: str) -> bool:
+    def _edges(self, piece: int) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
+        """What stands at the left and at the right edge of a piece before each merge of its characters.
+
+        Merges go by score, the leftmost of equals first.  Each entry is a part and the
+        score of the next merge.  None if merging does not give the piece.
+        """
+        if piece not in self.edges:
+            ids, score, parts = self.model.ids, self.model.score, list(self.model.text[piece])
+            left, right = [], []
+            while len(parts) > 1:
+                joined = [ids.get(a + b) for a, b in zip(parts, parts[1:])]
+                best = max((i for i in range(len(joined)) if joined[i] is not None), key=lambda i: (score[joined[i]], -i), default=None)
+                if best is None:
+                    break
+                left.append((parts[0], score[joined[best]]))
+                right.append((parts[-1], score[joined[best]]))
+                parts[best : best + 2] = [parts[best] + parts[best + 1]]
+            whole = [(parts[0], float("-inf"))]
+            self.edges[piece] = (left + whole, right + whole) if len(parts) == 1 else None
+        return self.edges[piece]
+
+    def _fits(self, left: int, right: int) -> bool:
         if len(self.stable) >= KNOWN_PAIRS:
             self.stable.clear()
-        fits = self.stable[left, right] = self.merged(left + right) == [x for x in (left, right) if x]
+        fits = self._edges(right) is not None
+        if fits and left >= 0:
+            # both sides merge as they would alone, the higher score first, unless the parts that meet merge before
+            before, after = iter(self._edges(left)[1]), iter(self._edges(right)[0])
+            (a, a_next), (b, b_next) = next(before), next(after)
+            while fits:
+                joined = self.model.ids.get(a + b)
+                if joined is not None and self.model.score[joined] > a_next and self.model.score[joined] >= b_next:
+                    fits = False
+                elif a_next == b_next == float("-inf"):
+                    break
+                elif a_next >= b_next:
+                    a, a_next = next(before)
+                else:
+                    b, b_next = next(after)
+        self.stable[(left + 1) * len(self.model.text) + right] = fits
         return fits
 
-    def pieces(self, text: str) -> Iterator[str]:
-        """The pieces of a marked text, given out as soon as they are final."""
-        ids, score, longest, additive = self.model.ids, self.model.score, self.model.longest, self.model.additive
-        lengths, stable = self.lengths, self.stable
-        # entries from the last final boundary on: where the piece that ends here begins, the piece, the path's score
-        base, path = 0, [(0, "", 0.0)]
-        for end in range(1, len(text) + 1):
+    def _extend(self, text: str, base: int, path: list[tuple[int, int, float]], until: int) -> None:
+        """Search on up to position ``until``.
+
+        ``path`` has an entry for every position from ``base`` on: where the piece that ends
+        there begins, its id (-1 for an unknown character), and the path's score.
+        """
+        ids, score, lengths, stable, size = self.model.ids, self.model.score, self.lengths, self.stable, len(self.model.text)
+        for end in range(base + len(path), until + 1):
             best = None
-            for length in lengths.get(text[max(end - 2, 0) : end]) or lengths.get(text[end - 1], ()):
+            for length in lengths.get(text[max(end - 3, 0) : end]) or lengths.get(text[max(end - 2, 0) : end]) or lengths.get(text[end - 1], ()):
                 start = end - length
                 if start < base:
                     continue
-                piece = text[start:end]
-                if piece not in ids:
+                piece = ids.get(text[start:end])
+                if piece is None:
                     continue
-                if additive:
-                    total = path[start - base][2] + score[ids[piece]]
+                left = path[start - base]
+                if self.model.additive:
+                    total = left[2] + score[piece]
                     if best is None or total > best[2]:
                         best = (start, piece, total)
                     continue
-                left = path[start - base][1]
-                fits = stable.get((left, piece))
-                if fits or fits is None and self._fits(left, piece):
+                fits = stable.get((left[1] + 1) * size + piece)
+                if fits or fits is None and self._fits(left[1], piece):
                     best = (start, piece, 0.0)
                     break
-            if text[end - 1] not in ids:
+            if best is None or self.model.additive and text[end - 1] not in ids:
                 total = path[end - 1 - base][2] + self.unknown_score
-                if best is None or additive and total > best[2]:
-                    best = (end - 1, text[end - 1], total)
+                if best is None or total > best[2]:
+                    best = (end - 1, -1, total)
             path.append(best)
-            if end - base >= 8 * longest:
-                # the paths of all positions where a later piece can begin, followed back until they meet
-                open_ends = set(range(end - longest + 1, end + 1))
-                while len(open_ends) > 1 and max(open_ends) > base:
-                    last = max(open_ends)
-                    open_ends.remove(last)
-                    open_ends.add(path[last - base][0])
-                meeting = max(open_ends)
-                if meeting > base:
-                    yield from self._back(path, base, meeting)
-                    path = path[meeting - base :]
-                    base = meeting
-        yield from self._back(path, base, len(text))
+
+    def pieces(self, text: str) -> Iterator[str]:
+        """The pieces of a marked text, given out as soon as they are final."""
+        longest = self.model.longest
+        base, path = 0, [(0, -1, 0.0)]
+        while base + len(path) <= len(text):
+            self._extend(text, base, path, min(base + max(len(path), 7 * longest) + longest, len(text)))
+            end = base + len(path) - 1
+            # the paths of all positions where a later piece can begin, followed back until they meet
+            open_ends = set(range(max(end - longest + 1, base), end + 1))
+            while len(open_ends) > 1 and max(open_ends) > base:
+                last = max(open_ends)
+                open_ends.remove(last)
+                open_ends.add(path[last - base][0])
+            meeting = max(open_ends)
+            if meeting > base:
+                yield from (text[begin:end] for begin, end, _ in self._back(path, base, meeting))
+                path = path[meeting - base :]
+                base = meeting
+        yield from (text[begin:end] for begin, end, _ in self._back(path, base, len(text)))
 
     @staticmethod
-    def _back(path: list, base: int, end: int) -> list[str]:
+    def _back(path: list[tuple[int, int, float]], base: int, end: int) -> list[tuple[int, int, int]]:
+        """Begin, end and id of the pieces on the path to ``end``."""
         out = []
         while end > base:
-            end, piece, _ = path[end - base]
-            out.append(piece)
+            begin, piece, _ = path[end - base]
+            out.append((begin, end, piece))
+            end = begin
         return out[::-1]
 
-    def run_ids(self, run: str) -> tuple[int, ...]:
-        text, inside, parts = SPACE + run, self.inside, self.parts
-        if len(parts) >= KNOWN_PARTS:
-            parts.clear()
-        out: list[int] = []
-        begin = 0
-        for end in [i for i in range(1, len(text)) if text[i - 1 : i + 1] not in inside] + [len(text)]:
-            part = text[begin:end]
-            found = parts.get(part)
-            if found is None:
-                found = parts[part] = self._part_ids(part)
-            out += found
-            begin = end
-        return tuple(out)
-
-    def _part_ids(self, part: str) -> tuple[int, ...]:
-        ids, byte_ids = self.model.ids, self.model.byte_ids
-        out: list[int] = []
-        for piece in self.pieces(part):
-            if piece in ids:
-                out.append(ids[piece])
+    def _bytes_of(self, text: str) -> list[int]:
+        return [self.model.byte_ids[b] for b in text.encode()]
+
+    def _learn_parts(self, parts: list[str]) -> None:
+        window = 8 * self.model.longest
+        before, path = "", [(0, -1, 0.0)]
+        for part in sorted(parts):
+            out = array("i")
+            if len(part) > window:
+                for piece in self.pieces(part):
+                    out.extend([self.model.ids[piece]] if piece in self.model.ids else self._bytes_of(piece))
             else:
-                out.extend(byte_ids[b] for b in piece.encode())
-        return tuple(out)
+                same = 0
+                for a, b in zip(before, part):
+                    if a != b:
+                        break
+                    same += 1
+                del path[same + 1 :]
+                self._extend(part, 0, path, len(part))
+                before = part
+                for begin, end, piece in self._back(path, 0, len(part)):
+                    if piece < 0:
+                        out.extend(self._bytes_of(part[begin:end]))
+                    else:
+                        out.append(piece)
+            self.parts[part] = out.tobytes()
+
+    def _cut(self, run: str) -> list[str]:
+        """A run with its space mark, cut where two characters follow each other in no piece."""
+        text, inside = SPACE + run, self.inside
+        cuts = [i for i in range(1, len(text)) if text[i - 1 : i + 1] not in inside]
+        return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])] if cuts else [text]
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text."""
+        runs = [self.model.runs(text) for text in texts]
+        needed = set().union(*runs)
+        if len(self.known) >= KNOWN_RUNS:
+            self.known = {run: self.known[run] for run in needed if run in self.known}
+        if len(self.parts) >= KNOWN_PARTS:
+            self.parts.clear()
+        new = list(needed.difference(self.known))
+        cut = [self._cut(run) for run in new]
+        new_parts = list({part for parts in cut for part in parts}.difference(self.parts))
+        self._learn_parts(new_parts)
+        self.known.update((run, b"".join([self.parts[part] for part in parts])) for run, parts in zip(new, cut))
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, r)), dtype=np.int32) for r in runs]
+        for held, words in ((self.known, new), (self.parts, new_parts)):
+            for word in words:
+                if len(word) > KNOWN_CHARS:
+                    del held[word]
+        return ids
 
     def encode(self, text: str) -> Iterator[int]:
-        known, runs = self.known, self.model.runs(text)
-        if len(known) >= KNOWN_RUNS:
-            known.clear()
-        for run in set(runs).difference(known):
-            known[run] = self.run_ids(run)
-        return chain.from_iterable(map(known.__getitem__, runs))
+        return iter(self.encode_all([text])[0].tolist())
 
 
 _ENCODERS: dict[int, Encoder] = {}
@@ -189,7 +257,8 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: st
         for batch in batches:
             texts = batch.column(at).to_pylist()
             for begin, end in slices(texts):
-                ids = [None if t is None else np.fromiter(codec.encode(t), dtype=np.int32) for t in texts[begin:end]]
+                found = codec.encode_all([t or "" for t in texts[begin:end]])
+                ids = [None if t is None else i for t, i in zip(texts[begin:end], found)]
                 part = batch.slice(begin, end - begin)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.list_(pa.int32()))], names=names)
 
