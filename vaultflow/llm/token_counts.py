@@ -1,9 +1,10 @@
 """Count SentencePiece tokens by merging many runs of text at once.
 
-The distinct runs of a slice of texts lie end to end in one array of symbols.  In
-every round each run merges the pair of neighbours with its lowest rank, all runs
-in the same few array operations, until no run has a pair left; what survives are
-its tokens.  Only pairs next to a merge are looked up again.
+The distinct runs of a slice of texts lie end to end in one array of symbols, cut
+where two characters follow each other in no piece.  In every round each part merges
+the pair of neighbours with its lowest rank, all parts in the same few array
+operations, until no part has a pair left; what survives are its tokens.  Only pairs
+next to a merge are looked up again.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultflow.llm.pieces import SPACE, PieceModel, load, read_model, tokenizer_file
-from vaultflow.llm.sentencepiece_codec import encoder, slices
+from vaultflow.llm.sentencepiece_codec import Encoder, slices
 
 # Counts of runs that a Python worker remembers: about 100 MB.
 KNOWN_RUNS = 800_000
-# A round costs as much as the run is long, so longer unbroken runs go through the streaming encoder instead.
+# A round costs as much as the part is long.  Longer parts, which only a repeated pattern gives, are counted by the streaming search.
 LONGEST_MERGED = 2_000
 _NO_RANK = np.iinfo(np.int32).max
 
@@ -53,6 +54,9 @@ class Merger:
                     pair = symbols[piece[:cut]] * (self.unknown + 1) + symbols[piece[cut:]]
                     merges.append((pair, rank[model.score[model.ids[piece]]], symbols[piece]))
         self.pairs, self.ranks, self.results = np.array(sorted(merges)).T.copy()
+        self.search = Encoder(model)
+        # every two characters that follow each other in a piece
+        self.followers = np.unique([ord(a) << 32 | ord(b) for piece in longer for a, b in zip(piece, piece[1:])])
 
     def lookup(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pairs = left.astype(np.int64) * (self.unknown + 1) + right
@@ -66,7 +70,22 @@ class Merger:
         lengths = np.fromiter(map(len, runs), dtype=np.int64, count=len(runs))
         starts = np.cumsum(lengths) - lengths
         counts = np.add.reduceat(self.tokens_of[codes], starts)
-        symbols, owner = self.symbol_of[codes], np.repeat(np.arange(len(runs)), lengths)
+        run = np.repeat(np.arange(len(runs)), lengths)
+        pairs = codes[:-1].astype(np.int64) << 32 | codes[1:]
+        at = np.minimum(np.searchsorted(self.followers, pairs), len(self.followers) - 1)
+        cut = (self.followers[at] != pairs) | (run[1:] != run[:-1])
+        symbols, owner = self.symbol_of[codes], np.r_[0, np.cumsum(cut)]
+        begins = np.flatnonzero(np.r_[True, cut])
+        run = run[begins]  # of every part
+        ends = np.r_[begins[1:], len(codes)]
+        long = ends - begins >= LONGEST_MERGED
+        if long.any():
+            for part in np.flatnonzero(long):
+                text = codes[begins[part] : ends[part]].tobytes().decode("utf-32-le")
+                tokens = sum(1 if piece in self.search.model.ids else len(piece.encode()) for piece in self.search.pieces(text))
+                counts[run[part]] += tokens - self.tokens_of[codes[begins[part] : ends[part]]].sum()
+            short = ~long[owner]
+            symbols, owner = symbols[short], owner[short]
         # rank and result of the pair that each symbol forms with the next one of its run
         rank = np.full(len(symbols), _NO_RANK, dtype=np.int64)
         result = np.zeros(len(symbols), dtype=np.int64)
@@ -83,9 +102,9 @@ class Merger:
                 if not len(symbols):
                     break
             hits = np.flatnonzero(rank == np.repeat(lowest, sizes))
-            at = hits[np.r_[True, owner[hits[1:]] != owner[hits[:-1]]]]  # the leftmost of each run
+            at = hits[np.r_[True, owner[hits[1:]] != owner[hits[:-1]]]]  # the leftmost of each part
             symbols[at] = result[at]
-            counts[owner[at]] -= 1
+            np.subtract.at(counts, run[owner[at]], 1)
             keep = np.ones(len(symbols), dtype=bool)
             keep[at + 1] = False
             rank[at] = _NO_RANK
@@ -130,11 +149,8 @@ def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
                 if len(known) >= KNOWN_RUNS:
                     known.clear()
                 fresh = set().union(*runs).difference(known)
-                short = [run for run in fresh if len(run) < LONGEST_MERGED]
-                if short:
-                    known.update(zip(short, merger.count([SPACE + run for run in short]).tolist()))
-                for run in fresh.difference(short):
-                    known[run] = len(encoder(model.value).run_ids(run))
+                if fresh:
+                    known.update(zip(fresh, merger.count([SPACE + run for run in fresh]).tolist()))
                 tokens += [sum(map(known.__getitem__, r)) for r in runs]
             sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(tokens, pa.int64())], names=["doc_id", "n_bytes", "n_tokens"])
