@@ -95,3 +95,10 @@ def test_signatures_estimate_similarity():
             both = len(np.intersect1d(x, y))
             shares.append((signature(x) == signature(y)).sum() / BINS - both / (len(x) + len(y) - both))
         assert abs(np.mean(shares)) < 0.04
+
+
+def test_very_short_near_copies_are_all_linked(spark):
+    """Made-up texts of eight words next to their first seven: three of four shingles in common."""
+    rows = [row for i in range(4000) for row in ((2 * i, " ".join(f"w{i}x{j}" for j in range(8))), (2 * i + 1, " ".join(f"w{i}x{j}" for j in range(7))))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.where("component_id != doc_id - doc_id % 2").count() == 0

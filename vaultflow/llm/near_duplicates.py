@@ -10,7 +10,7 @@ joined into bands, and documents that agree on a whole band share a bucket.
 Documents with equal sets are one node.  In a bucket only a star is compared: the
 document that meets most others in its buckets, such as the text that copies were
 made from, with every other one.  Buckets whose documents are then still in
-different components are compared again with more centres, 256 times as many
+different components are compared again with more centres, 16 times as many
 each time, until every pair of a bucket is either compared or already connected, so
 the stars lose no link that a bucket holds.  Most distant variants of one text would
 then be compared with each other.  Two counts rule their pairs out beforehand: how
@@ -20,7 +20,10 @@ Signatures rule out most wrong candidates before any text is fetched; each remai
 pair is decided on the full shingle sets.
 
 With 50 bands of 5 bins, a pair with a similarity of 0.75 shares no bucket once
-in 700,000 cases, and a more similar pair less often.
+in 700,000 cases, and a more similar pair less often.  Very small sets fill too few bins
+for that.  Two sets that are similar enough have one of their first few shingles in
+common, in any order that is the same for all sets, so those make the buckets of small
+sets, and no pair is lost.
 """
 
 from __future__ import annotations
@@ -34,13 +37,15 @@ from pyspark.sql import functions as F
 
 from vaultflow.llm.wordhash import Words, chunks, mix
 from vaultflow.operators.graph import connected_components
-from vaultflow.session import scratch_root
+from vaultflow.session import release_finished, scratch_root
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, BAND_BINS = 50, 5
 BINS = BANDS * BAND_BINS
-MORE_CENTRES = 256
+MORE_CENTRES = 16
+# Sets with fewer shingles are not judged by their signatures.
+FEW_SHINGLES = 10
 # Lists of ids up to this length (16 MB) are sent to every task instead of shuffling the texts.
 BROADCAST_IDS = 1_000_000
 
@@ -81,15 +86,26 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return values
 
 
+def buckets(shingles: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The buckets of a sorted, non-empty set with the signature ``values``."""
+    keys = []
+    size = len(shingles)
+    if size >= FEW_SHINGLES:
+        keys.append(mix((values.reshape(BANDS, BAND_BINS) * _BAND_FACTORS).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)))
+    if size * SIMILAR_PERCENT < FEW_SHINGLES * 100:  # can be similar to a set that has few
+        first = size - -(-size * SIMILAR_PERCENT // 100) + 1
+        keys.append(mix(shingles[:first] ^ np.uint64(FEW_SHINGLES)))
+    return np.concatenate(keys)
+
+
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    band = np.arange(BANDS, dtype=np.uint64)
     for batch in batches:
         texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
         rows = []
         for shingles in shingle_sets(texts):
             if len(shingles):
                 values = signature(shingles)
-                keys = mix((values.reshape(BANDS, BAND_BINS) * _BAND_FACTORS).sum(axis=1) + band)
+                keys = buckets(shingles, values)
                 spread = mix(shingles)
                 digest = [int(x.view(np.int64)) for x in (spread.sum(), np.bitwise_xor.reduce(spread * spread))]
                 rows.append((len(shingles), *digest, keys.view(np.int64), mix(values).astype(np.uint8).tobytes()))
@@ -102,13 +118,14 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures agree on at least 60 % of the bins.
+    """Pairs of very small sets, and those whose signatures agree on at least 60 % of the bins.
 
     At a similarity of 0.75 the expected share is 0.75 with a deviation of 0.03.
     """
     for batch in batches:
         a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint8).reshape(-1, BINS) for i in (2, 3))
-        yield batch.select([0, 1]).filter(pa.array((a == b).sum(axis=1) * 5 >= BINS * 3))
+        small = batch.column(4).to_numpy() < FEW_SHINGLES
+        yield batch.select([0, 1]).filter(pa.array(small | ((a == b).sum(axis=1) * 5 >= BINS * 3)))
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,11 +198,11 @@ def _bounded(held: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar on their full shingle sets, checkpointed."""
-    side = lambda df, id_, value: df.select(F.col("doc_id").alias(id_), F.col(value).alias(f"{value}_{id_}"))
+    side = lambda id_: sketches.select(F.col("doc_id").alias(id_), F.col("sketch").alias(f"sketch_{id_}"), F.col("n_shingles").alias(f"n_{id_}"))
     likely = (
-        pairs.join(side(sketches, "b", "sketch"), "b")
-        .join(side(sketches, "a", "sketch"), "a")
-        .select("a", "b", "sketch_a", "sketch_b")
+        pairs.join(side("b"), "b")
+        .join(side("a"), "a")
+        .select("a", "b", "sketch_a", "sketch_b", F.least("n_a", "n_b"))
         .mapInArrow(_alike, "a long, b long")
         .checkpoint(eager=True)
     )
@@ -246,6 +263,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         held = current.join(open_, "bucket").checkpoint(eager=True)
         if done == 1:
             held = _bounded(held, texts).checkpoint(eager=True)
+        del ranked, star, pairs, found, now, current, state, open_
+        release_finished(docs.sparkSession)
 
     # an id with several texts joins the groups of all of them
     repeated = prints.where("n_shingles > 0").groupBy("doc_id").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
