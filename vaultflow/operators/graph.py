@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultflow.session import scratch_root
+from vaultflow.session import release_finished, scratch_root
 
 
 def _hang_on_smallest(neighbours: DataFrame) -> DataFrame:
@@ -45,6 +45,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         smaller = _hang_on_smallest(larger.distinct())
         rewritten = smaller.select(F.explode(F.array("node", "other")).alias("node"), F.col("low").alias("other"))
         links, after = settled(rewritten)
+        del both, larger, smaller, rewritten
+        release_finished(edges.sparkSession)
         if after == state:
             break
         state = after

@@ -8,6 +8,7 @@ local session without one gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -61,6 +62,18 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and checkpoints that no DataFrame refers to any more.
+
+    Spark's cleaner only learns of them from garbage collection, which may not run for
+    half an hour in a session that itself does little.  Jobs with many passes call this
+    after each one, so that disk use follows what is still needed.  Checkpoints are only
+    deleted where ``spark.cleaner.referenceTracking.cleanCheckpoints`` allows it.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def local_session(cores: int = 8, app: str = "vaultflow", shuffle_partitions: int | None = None) -> SparkSession:
     """A local session for trying the library out or running its tests."""
     builder = (
