@@ -180,15 +180,19 @@ def capture_silence_gaps(spark: SparkSession, folder: str, threshold_s: float =
     return silence_gaps(msgs.select(F.col("timestamp").alias("ts")), threshold_s)
 
 
-def silence_gaps(arrivals: DataFrame, threshold_s: float) -> DataFrame:
+def slots_of_arrivals(arrivals: DataFrame, threshold_s: float) -> DataFrame:
+    """First and last arrival (``ts``), in microseconds, of every slot of the threshold's width that has one."""
     width = max(int(threshold_s * 1_000_000), 1)
     micros = instant_micros("ts")
-    slots = (
+    return (
         arrivals.filter(F.col("ts").isNotNull())
         .select((micros - F.pmod(micros, F.lit(width))).alias("_slot"), micros.alias("_us"))
         .groupBy("_slot")
         .agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
     )
+
+
+def gaps_between_slots(slots: DataFrame, threshold_s: float) -> DataFrame:
     nxt = F.lead("_first").over(Window.orderBy("_slot"))
     gaps = slots.select("_last", nxt.alias("_next")).filter(
         F.col("_next").isNotNull() & ((F.col("_next") - F.col("_last")) > F.lit(threshold_s * 1_000_000))
@@ -198,3 +202,7 @@ def silence_gaps(arrivals: DataFrame, threshold_s: float) -> DataFrame:
         F.timestamp_micros("_next").alias("gap_end"),
         ((F.col("_next") - F.col("_last")) / F.lit(1_000_000.0)).alias("gap_s"),
     )
+
+
+def silence_gaps(arrivals: DataFrame, threshold_s: float) -> DataFrame:
+    return gaps_between_slots(slots_of_arrivals(arrivals, threshold_s), threshold_s)

@@ -2,13 +2,17 @@
 
 Layout under a warehouse folder::
 
-    staging/messages            every distinct message, decoded, with its rejection reason
+    staging/messages            every distinct message, decoded, with its rejection reason,
+                                in one folder per load and source table
+    staging/loads               which loads have reached the vault
     dwh_detailed/quarantine     messages set aside, with the reason
     dwh_detailed/<vault table>  7 hubs, 6 links, 9 satellites
 
 Messages are decoded once into ``staging/messages``; every loader then reads
 the decoded rows of its own table (a partition of the staging table), so the
-JSON is parsed once per load however many vault tables a message feeds.
+JSON is parsed once per load however many vault tables a message feeds.  A load
+decodes only messages that no earlier one has staged, and takes over what an
+earlier one staged but did not finish.
 
 Every write appends only rows whose key is not stored yet.  Rerunning a load,
 retrying a failed one, or loading the same messages split into other batches
@@ -17,6 +21,7 @@ therefore ends in the same tables (load dates aside).
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +41,13 @@ from vaultflow.operators.vault import (
     append_new,
     hub_rows,
     link_rows,
+    new_rows,
     read_stored,
     sat_rows,
 )
 from vaultflow.plans.common import SourceData
 from vaultflow.session import new_run_dir
+from vaultflow.sources.tables import MESSAGE_SCHEMA
 
 STAGED_COLUMNS = [*decode.EVENT_COLUMNS, "reason", *[n for n, _ in decode.WIRE_COLUMNS]]
 
@@ -67,16 +74,38 @@ class Warehouse:
 
     # -- staging ---------------------------------------------------------
 
-    def stage_messages(self, messages: DataFrame, tables=None) -> None:
-        """Decode messages of the table (and heartbeat) topics and append the unseen ones to staging."""
+    def stage_messages(self, messages: DataFrame, tables=None, load_id: str | None = None) -> str:
+        """Decode the messages of the table (and heartbeat) topics that no other load has staged; returns the load's id.
+
+        A repeated load with the same id replaces what it staged before.
+        """
+        load_id = load_id or f"load-{uuid.uuid4().hex[:12]}"
         tables = tuple(tables or SOURCE_TABLES)
         topics = [t.topic for t in tables] + ([decode.HEARTBEAT_TOPIC] if len(tables) == len(SOURCE_TABLES) else [])
         scoped = messages.filter(F.col("topic").isin(*topics))
+        stored = read_stored(self.spark, self.staging_path)
+        if stored is not None:
+            scoped = new_rows(scoped, stored.filter(F.col("load_id") != load_id), decode.MESSAGE_ID)
         classified = decode.classify_messages(scoped).select(*STAGED_COLUMNS).dropDuplicates(decode.MESSAGE_ID)
-        append_new(self.spark, self.staging_path, classified, decode.MESSAGE_ID)
-
-    def staged(self) -> DataFrame | None:
-        return read_stored(self.spark, self.staging_path)
+        classified.write.mode("overwrite").partitionBy("table_name").parquet(f"{self.staging_path}/load_id={load_id}")
+        return load_id
+
+    def staged(self) -> DataFrame:
+        stored = read_stored(self.spark, self.staging_path)
+        if stored is not None:
+            return stored
+        nothing = decode.classify_messages(self.spark.createDataFrame([], MESSAGE_SCHEMA))
+        return nothing.select(*STAGED_COLUMNS, F.lit("").alias("load_id"))
+
+    def unfinished(self) -> DataFrame:
+        """Staged messages of loads that have not reached the vault."""
+        finished = read_stored(self.spark, f"{self.root}/staging/loads")
+        staged = self.staged()
+        return staged if finished is None else staged.join(F.broadcast(finished), "load_id", "left_anti")
+
+    def finish(self, *load_ids: str) -> None:
+        """Record that all vault tables have the rows of these loads."""
+        self.spark.createDataFrame([(i,) for i in load_ids], "load_id string").coalesce(1).write.mode("append").parquet(f"{self.root}/staging/loads")
 
     def quarantine(self, staged: DataFrame) -> None:
         bad = staged.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "arrival_ts")
@@ -115,20 +144,23 @@ class Warehouse:
         feeds = {t.name: change_feed(None, events, t) for t in needed}
         self.load(feeds, tables, on_table_written)
 
-    def load_messages(self, messages: DataFrame, tables: list[str] | None = None, on_table_written=None) -> None:
-        """Stage, quarantine and load a batch of raw messages.
+    def load_messages(self, messages: DataFrame, tables: list[str] | None = None, on_table_written=None, load_id: str | None = None) -> None:
+        """Stage, quarantine and load those of the messages that are not loaded yet.
 
-        The batch's rows are read back from staging (a semi-join on message
-        ids), so a retried batch whose staging write already succeeded loads
-        the same rows without decoding them again.
+        What an earlier load staged before it failed is loaded too.  ``load_id`` names a
+        load that may be repeated, such as a micro-batch.
         """
-        self.stage_messages(messages)
-        ids = messages.select(*decode.MESSAGE_ID).dropDuplicates()
-        batch = self.staged().join(ids, decode.MESSAGE_ID, "left_semi")
+        self.stage_messages(messages, load_id=load_id)
+        batch = self.unfinished()
+        load_ids = [row["load_id"] for row in batch.select("load_id").distinct().collect()]
+        if not load_ids:
+            return
         self.quarantine(batch)
         if on_table_written:
             on_table_written("quarantine")
         self.load_events(batch.filter(F.col("reason").isNull() & F.col("table_name").isNotNull()), tables, on_table_written)
+        if not tables:
+            self.finish(*load_ids)
 
     def row_counts(self, tables: list[str] | None = None) -> DataFrame:
         """One row per vault table with its number of rows (computed by Spark, lazily)."""
@@ -171,13 +203,15 @@ def load_vault(spark: SparkSession, folder: str, tables: list[str] | None = None
     src = SourceData(spark, folder)
     wh = open_warehouse(spark, warehouse)
     needed = _source_tables_for(tables)
-    wh.stage_messages(src.messages(), needed)
+    load_id = wh.stage_messages(src.messages(), needed)
     staged = wh.staged()
     if not tables:
         wh.quarantine(staged)
     events = staged.filter(F.col("reason").isNull() & F.col("table_name").isNotNull())
     feeds = {t.name: change_feed(src.dump(t), events, t, src.dump_at, distinct_dump=True) for t in needed}
     wh.load(feeds, tables)
+    if not tables:
+        wh.finish(load_id)
     return wh
 
 
