@@ -10,7 +10,7 @@ joined into bands, and documents that agree on a whole band share a bucket.
 Documents with equal sets are one node.  In a bucket only a star is compared: the
 document that meets most others in its buckets, such as the text that copies were
 made from, with every other one.  Buckets whose documents are then still in
-different components are compared again with more centres, 16 times as many
+different components are compared again with more centres, 256 times as many
 each time, until every pair of a bucket is either compared or already connected, so
 the stars lose no link that a bucket holds.  Most distant variants of one text would
 then be compared with each other.  Two counts rule their pairs out beforehand: how
@@ -43,7 +43,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, BAND_BINS = 50, 5
 BINS = BANDS * BAND_BINS
-MORE_CENTRES = 16
+MORE_CENTRES = 256
 # Sets with fewer shingles are not judged by their signatures.
 FEW_SHINGLES = 10
 # Lists of ids up to this length (16 MB) are sent to every task instead of shuffling the texts.
@@ -239,13 +239,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     done, centres = 0, 1
     held = members.join(met, "doc_id").withColumns({"component": F.col("doc_id"), "near": F.col("n_shingles"), "far": F.lit(0)})
     while not held.isEmpty():
-        ranked = held.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "doc_id")))
-        star = ranked.where(F.col("rank") <= centres).select("bucket", "doc_id", "n_shingles", "component", "near", "far")
+        best_first = Window.partitionBy("bucket").orderBy(F.desc("met"), "doc_id")
+        entry, as_centre = ["doc_id", "n_shingles", "component", "near", "far"], ["centre", "centre_size", "centre_component", "centre_near", "centre_far"]
+        if centres == 1:
+            first = held.withColumn("first", F.first(F.struct(*entry)).over(best_first))
+            met_centres = first.select(*entry, *[F.col(f"first.{c}").alias(name) for c, name in zip(entry, as_centre)])
+        else:
+            ranked = held.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= centres)
+            met_centres = ranked.select("bucket", *entry).toDF("bucket", *as_centre).join(held, "bucket")
         most = F.least("near", "centre_near") + F.least("far", "centre_far")
         pairs = (
-            star.toDF("bucket", "centre", "centre_size", "centre_component", "centre_near", "centre_far")
-            .join(held, "bucket")
-            .where("component != centre_component")
+            met_centres.where("component != centre_component")
             .where(_similar(most, F.col("n_shingles") + F.col("centre_size")))
             .select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b"))
             .distinct()
@@ -263,7 +267,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         held = current.join(open_, "bucket").checkpoint(eager=True)
         if done == 1:
             held = _bounded(held, texts).checkpoint(eager=True)
-        del ranked, star, pairs, found, now, current, state, open_
+        del met_centres, pairs, found, now, current, state, open_
         release_finished(docs.sparkSession)
 
     # an id with several texts joins the groups of all of them
