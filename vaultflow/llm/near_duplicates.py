@@ -13,9 +13,10 @@ made from, with every other one.  Buckets whose documents are then still in
 different components are compared again with more centres, 256 times as many
 each time, until every pair of a bucket is either compared or already connected, so
 the stars lose no link that a bucket holds.  Most distant variants of one text would
-then be compared with each other.  Two counts rule their pairs out beforehand: how
-many shingles a document shares with the bucket's centre, and how many others occur
-in any second document.  Two documents share at most the smaller of each count.
+then be compared with each other.  Counts rule their pairs out beforehand: how many
+shingles a document shares with the bucket's centre, for each part of the hash range, and
+how many others occur in any second document.  Two documents share at most the smaller
+of each count, and variants that changed different words differ in most parts.
 Signatures rule out most wrong candidates before any text is fetched; each remaining
 pair is decided on the full shingle sets.
 
@@ -46,6 +47,8 @@ BINS = BANDS * BAND_BINS
 MORE_CENTRES = 256
 # Sets with fewer shingles are not judged by their signatures.
 FEW_SHINGLES = 10
+# Shingles shared with a bucket's centre are counted for 2**4 parts of the hash range.
+PART_BITS = 4
 # Lists of ids up to this length (16 MB) are sent to every task instead of shuffling the texts.
 BROADCAST_IDS = 1_000_000
 
@@ -136,6 +139,7 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = pa.list_(pa.int32())
     for batch in batches:
         ids = batch.column(0).to_pylist()
         texts = [batch.column(i).cast(pa.binary()).to_pylist() for i in (2, 3)]
@@ -143,15 +147,16 @@ def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, other in enumerate(shingle_sets(texts[1])):
             if centre != (ids[i], texts[0][i]):
                 centre, centre_set = (ids[i], texts[0][i]), next(shingle_sets([texts[0][i]]))
-            common.append(len(np.intersect1d(centre_set, other, assume_unique=True)))
+            both = np.intersect1d(centre_set, other, assume_unique=True)
+            common.append(np.bincount((both >> np.uint64(64 - PART_BITS)).astype(np.int64), minlength=1 << PART_BITS))
             total.append(len(centre_set) + len(other))
-        columns = [*batch.columns[:2], pa.array(common, pa.int64()), pa.array(total, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "common", "total"])
+        columns = [*batch.columns[:2], pa.array([c.sum() for c in common], pa.int64()), pa.array(common, counts), pa.array(total, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "common", "parts", "total"])
 
 
 def _similar(common: Column, total: Column) -> Column:
     """Whether two sets with ``total`` members together, of which they share ``common``, are similar enough."""
-    return common * 100 >= (total - common) * SIMILAR_PERCENT
+    return common * (100 + SIMILAR_PERCENT) >= total * SIMILAR_PERCENT
 
 
 def _needed(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -161,19 +166,20 @@ def _needed(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _overlaps(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) with ``common``, the shingles both have, and ``total``, the sum of their set sizes."""
+    """Pairs (a, b) with ``common``, the shingles both have, also by ``parts``, and ``total``, the sum of their set sizes."""
     side = lambda id_: needed.select(F.col("doc_id").alias(id_), F.col("text").alias(f"text_{id_}"))
     needed = _needed(texts, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
     # the centre, which many pairs have in common, is joined last, so that its text is not copied through a shuffle
     joined = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
-    return joined.mapInArrow(_common, "a long, b long, common long, total long")
+    return joined.mapInArrow(_common, "a long, b long, common long, parts array<int>, total long")
 
 
 def _bounded(held: DataFrame, texts: DataFrame) -> DataFrame:
     """Bucket entries with counts that bound what two of them can share; documents that can't have a link are left out.
 
-    ``near`` counts the shingles shared with the bucket's first centre, ``far`` the others
-    that a second document has.  Ids with several texts have no bound of their own.
+    ``near`` counts the shingles shared with the bucket's first centre, ``parts`` the same by
+    part of the hash range, ``far`` the others that a second document has.  Ids with several
+    texts have no bound of their own.
     """
     needed = _needed(texts, held.select("doc_id").distinct().checkpoint(eager=True))
     owners = needed.mapInArrow(_shingle_rows, "doc_id long, shingle long").groupBy("shingle")
@@ -182,7 +188,7 @@ def _bounded(held: DataFrame, texts: DataFrame) -> DataFrame:
     single = needed.groupBy("doc_id").agg(F.count(F.lit(1)).alias("texts")).where("texts = 1")
     known = single.join(own, "doc_id", "left").select("doc_id", F.coalesce("own", F.lit(0)).alias("own"))
     open_ = (
-        held.drop("near", "far")
+        held.drop("near", "far", "parts")
         .join(known, "doc_id", "left")
         .where(F.col("own").isNull() | ((F.col("n_shingles") - F.col("own")) * 100 >= F.col("n_shingles") * SIMILAR_PERCENT))
         .checkpoint(eager=True)
@@ -190,7 +196,7 @@ def _bounded(held: DataFrame, texts: DataFrame) -> DataFrame:
     centres = open_.where("own is not null").groupBy("bucket").agg(F.min_by("doc_id", F.struct(-F.col("met"), "doc_id")).alias("centre"))
     placed = open_.join(centres, "bucket", "left").checkpoint(eager=True)
     pairs = placed.where("own is not null").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct().checkpoint(eager=True)
-    shared = _overlaps(pairs, texts).select(F.col("a").alias("centre"), F.col("b").alias("doc_id"), F.col("common").alias("near"))
+    shared = _overlaps(pairs, texts).select(F.col("a").alias("centre"), F.col("b").alias("doc_id"), F.col("common").alias("near"), "parts")
     far = F.greatest(F.col("n_shingles") - F.col("own") - F.col("near"), F.lit(0))
     bounds = placed.join(shared, ["centre", "doc_id"], "left").withColumn("far", F.coalesce(far, "n_shingles"))
     return bounds.withColumn("near", F.when(F.col("own").isNull(), F.col("n_shingles")).otherwise(F.col("near"))).drop("own", "centre")
@@ -237,20 +243,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     components = docs.sparkSession.createDataFrame([], "node long, component long")
     done, centres = 0, 1
-    held = members.join(met, "doc_id").withColumns({"component": F.col("doc_id"), "near": F.col("n_shingles"), "far": F.lit(0)})
+    held = members.join(met, "doc_id").withColumns({"component": F.col("doc_id"), "near": F.col("n_shingles"), "far": F.lit(0), "parts": F.lit(None).cast("array<int>")})
     while not held.isEmpty():
         best_first = Window.partitionBy("bucket").orderBy(F.desc("met"), "doc_id")
-        entry, as_centre = ["doc_id", "n_shingles", "component", "near", "far"], ["centre", "centre_size", "centre_component", "centre_near", "centre_far"]
+        entry, as_centre = ["doc_id", "n_shingles", "component", "near", "far", "parts"], ["centre", "centre_size", "centre_component", "centre_near", "centre_far", "centre_parts"]
         if centres == 1:
             first = held.withColumn("first", F.first(F.struct(*entry)).over(best_first))
             met_centres = first.select(*entry, *[F.col(f"first.{c}").alias(name) for c, name in zip(entry, as_centre)])
         else:
             ranked = held.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= centres)
             met_centres = ranked.select("bucket", *entry).toDF("bucket", *as_centre).join(held, "bucket")
-        most = F.least("near", "centre_near") + F.least("far", "centre_far")
+        near, far, total = F.least("near", "centre_near"), F.least("far", "centre_far"), F.col("n_shingles") + F.col("centre_size")
+        near_by_part = sum(F.least(F.get("parts", F.lit(i)), F.get("centre_parts", F.lit(i))) for i in range(1 << PART_BITS))
         pairs = (
             met_centres.where("component != centre_component")
-            .where(_similar(most, F.col("n_shingles") + F.col("centre_size")))
+            .where(_similar(near + far, total) & _similar(F.coalesce(near_by_part, near) + far, total))
             .select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b"))
             .distinct()
         )
