@@ -21,6 +21,7 @@ from vaultflow.operators.ranking import value_counts_cumulative
 from vaultflow.operators.sketches import frequent_items
 from vaultflow.plans.common import SourceData
 from vaultflow.plans.marts import GMV, category_gmv_backfill_rows, customer_totals, purchase_day
+from vaultflow.session import scratch_root
 
 DATA_END = _dt.date(2026, 7, 1)
 
@@ -113,6 +114,8 @@ def price_mismatch_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_metrics(lines: DataFrame, as_of: _dt.date = DATA_END) -> DataFrame:
+    """Recency, frequency and spend per customer, computed once and kept: their readers go over them several times."""
+    scratch_root(lines.sparkSession)
     per_purchase = lines.groupBy("customer_id", "purchase_id").agg(
         F.max("purchase_date").alias("_last"), F.sum("amount").alias("_amount")
     )
@@ -120,7 +123,7 @@ def rfm_metrics(lines: DataFrame, as_of: _dt.date = DATA_END) -> DataFrame:
         F.datediff(F.lit(as_date(as_of)), F.max(purchase_day("_last"))).alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("_amount").alias("monetary"),
-    )
+    ).checkpoint(eager=True)
 
 
 def _score(worse):
