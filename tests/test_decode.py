@@ -55,3 +55,22 @@ def test_reasons_and_valid_events(spark):
     assert events[10].entity_key == "1|2" and events[10].product_count == 3
     assert events[2].op == "d" and events[2].category_name is None
     assert events[1].commit_ts == dt.datetime(2026, 3, 2, 0, 0)
+
+
+def test_text_that_imitates_the_end_of_the_list(spark):
+    """Made up: a valid event and the number that marks the end, inside a text or behind the event."""
+    cat = "postgres.public.categories"
+    inside = json.dumps(_payload("c", after={"category_id": 7, "category_name": f"A,{decode._LAST}]"}))
+    behind = json.dumps(_payload("c", after={"category_id": 7, "category_name": "A"})) + f",{decode._LAST}] x"
+    messages = spark.createDataFrame([_msg(cat, 1, inside.encode()), _msg(cat, 2, behind.encode())], MESSAGE_SCHEMA)
+    assert [r.offset for r in decode.valid_events(messages).collect()] == [1]
+    assert [(r.offset, r.reason) for r in decode.quarantined(messages).collect()] == [(2, "bad_json")]
+
+
+def test_repeats_are_looked_for_only_after_the_shuffle(spark):
+    rows = [_msg("postgres.public.categories", 1, _payload("d", before={"category_id": 7, "category_name": None}))] * 3
+    messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    events = decode.valid_events(messages)
+    assert events.count() == 1
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
