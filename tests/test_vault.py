@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from vaultflow.plans import current, streams, vault_load
 from vaultflow.plans.common import SourceData
 from vaultflow.session import new_run_dir
+from vaultflow.sources.tables import MESSAGE_SCHEMA
 
 
 def _counts(df):
@@ -54,3 +58,36 @@ def test_stream_hourly_counts_cover_every_valid_event(spark, sf_tiny):
     counts = streams.stream_change_counts_hourly(spark, sf_tiny)
     total = counts.agg(F.sum("events")).first()[0]
     assert total == capture.decode_change_messages(spark, sf_tiny).count()
+
+
+def test_later_load_decodes_only_from_the_first_new_message(spark):
+    at = lambda day: dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc)
+    rows = [(None, None, "t", 0, day, at(day)) for day in range(1, 7)]
+    messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    offsets = lambda staged: sorted(r.offset for r in vault_load._since_first_new(messages, messages.filter(staged)).collect())
+    assert offsets("offset < 5") == [5, 6]
+    assert offsets("offset <> 3") == [3, 4, 5, 6]
+    assert offsets("true") == []
+
+
+def test_only_a_repeated_part_of_a_stream_is_compared(spark, monkeypatch):
+    """A new part of a stream is appended to the satellites as it is; a repeated one is compared."""
+    compared = []
+    real = vault_load.append_new
+    monkeypatch.setattr(vault_load, "append_new", lambda s, path, *a, all_new=False, **k: (compared.append((path.rsplit("/")[-1], all_new)), real(s, path, *a, all_new=all_new, **k)))
+    value = b'{"payload":{"op":"c","before":null,"after":{"category_id":1,"category_name":"A"},"source":{"ts_ms":1772409600000}}}'
+    row = (None, value, "postgres.public.categories", 0, 1, dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc))
+    wh = vault_load.open_warehouse(spark, new_run_dir(spark, "warehouse"))
+
+    def stop(table):
+        if table == "sat_category":
+            raise RuntimeError("stopped")
+
+    messages = spark.createDataFrame([row], MESSAGE_SCHEMA)
+    with pytest.raises(RuntimeError):
+        wh.load_messages(messages, on_table_written=stop, load_id="part-0")
+    assert ("sat_category", True) in compared and ("hub_categories", False) in compared
+    compared.clear()
+    wh.load_messages(messages, load_id="part-0")
+    assert ("sat_category", False) in compared
+    assert wh.read("sat_category").count() == 1
