@@ -74,3 +74,27 @@ def test_repeats_are_looked_for_only_after_the_shuffle(spark):
     assert events.count() == 1
     plan = events._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_unusual_images_are_judged_by_their_own_columns(spark):
+    """Made up: images with more columns than the table has, nulls in a few places, or a number that is too large."""
+    cat, products = "postgres.public.categories", "postgres.public.products"
+    product = {"category_id": 1, "manufacturer_id": 2, "product_id": 3, "product_name": "A", "product_picture_url": "u",
+               "product_description": "d", "product_age_restriction": 18}
+    rows = [
+        _msg(cat, 1, _payload("c", after={"category_id": 7, "category_name": "Books", "more": {"category_id": "x"}})),
+        _msg(cat, 2, _payload("c", after={"category_id": 7, "category_name": None})),
+        _msg(cat, 3, _payload("d", before={"category_id": None, "category_name": None})),
+        _msg(products, 4, _payload("c", after=product)),
+        _msg(products, 5, _payload("c", after=product | {"product_age_restriction": 2**31})),
+        _msg(products, 6, _payload("d", before=product | {"product_name": None})),
+    ]
+    messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    assert sorted(r.offset for r in decode.valid_events(messages).collect()) == [1, 4, 6]
+    assert {(r.offset, r.reason) for r in decode.quarantined(messages).collect()} == {(o, "bad_event") for o in (2, 3, 5)}
+
+
+def test_repeats_are_removed_with_one_aggregate_for_all_columns(spark):
+    events = decode.distinct_messages(decode.classify_messages(spark.createDataFrame([], MESSAGE_SCHEMA)))
+    aggregate = next(line for line in events._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line)
+    assert aggregate.count("first(") == 1
