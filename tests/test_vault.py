@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,3 +92,19 @@ def test_only_a_repeated_part_of_a_stream_is_compared(spark, monkeypatch):
     wh.load_messages(messages, load_id="part-0")
     assert ("sat_category", False) in compared
     assert wh.read("sat_category").count() == 1
+
+
+def test_tables_of_one_kind_are_written_together(spark, sf_tiny, monkeypatch):
+    both_running = threading.Barrier(2)
+    written = []
+
+    def append(_spark, path, *_args, **_kwargs):
+        name = path.rsplit("/", 1)[1]
+        if name in ("hub_stores", "hub_products"):
+            both_running.wait(timeout=60)
+        written.append(name)
+
+    monkeypatch.setattr(vault_load, "append_new", append)
+    vault_load.open_warehouse(spark, new_run_dir(spark, "warehouse")).load_dump(SourceData(spark, sf_tiny))
+    assert sorted(written) == sorted(vault_load.VAULT_TABLES)
+    assert [name.split("_")[0] for name in written] == ["hub"] * 7 + ["link"] * 6 + ["sat"] * 9
