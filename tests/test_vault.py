@@ -108,3 +108,14 @@ def test_tables_of_one_kind_are_written_together(spark, sf_tiny, monkeypatch):
     vault_load.open_warehouse(spark, new_run_dir(spark, "warehouse")).load_dump(SourceData(spark, sf_tiny))
     assert sorted(written) == sorted(vault_load.VAULT_TABLES)
     assert [name.split("_")[0] for name in written] == ["hub"] * 7 + ["link"] * 6 + ["sat"] * 9
+
+
+def test_missing_keys_are_counted_before_the_join(spark):
+    a, b, c = (f"{n:032x}" for n in (10, 11, 12))
+    links = spark.createDataFrame([(a,), (b,), (b,), (c,), (None,)], "product_pk string")
+    hub = spark.createDataFrame([(a,), (c,), (c,)], "product_pk string")
+    missing = vault_load._missing(links, "links", "product_pk", hub, "product_pk")
+    assert {(r.key_value, r.rows) for r in missing.collect()} == {(b, 2), (None, 1)}
+    assert [(r.key_value, r.rows) for r in vault_load._duplicates(hub, "hub", ["product_pk"]).collect()] == [(c, 2)]
+    plan = missing._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftAnti") < plan.index("Aggregate")
