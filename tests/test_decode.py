@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 from vaultflow.operators import decode
 from vaultflow.sources.tables import MESSAGE_SCHEMA
@@ -98,3 +99,10 @@ def test_repeats_are_removed_with_one_aggregate_for_all_columns(spark):
     events = decode.distinct_messages(decode.classify_messages(spark.createDataFrame([], MESSAGE_SCHEMA)))
     aggregate = next(line for line in events._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line)
     assert aggregate.count("first(") == 1
+
+
+def test_jvm_compiles_the_decoding(spark, capsys):
+    """The JVM runs methods of more than 8,000 bytes uncompiled, which doubles the time of a message."""
+    decode.classify_messages(spark.createDataFrame([], MESSAGE_SCHEMA)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
