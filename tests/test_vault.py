@@ -119,3 +119,12 @@ def test_missing_keys_are_counted_before_the_join(spark):
     assert [(r.key_value, r.rows) for r in vault_load._duplicates(hub, "hub", ["product_pk"]).collect()] == [(c, 2)]
     plan = missing._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join LeftAnti") < plan.index("Aggregate")
+
+
+def test_large_loads_are_staged_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(vault_load, "MESSAGES_PER_TASK", 5)
+    rows = [(None, None, "postgres.public.categories", 0, i % 100, dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)) for i in range(200)]
+    wh = vault_load.open_warehouse(spark, new_run_dir(spark, "warehouse"))
+    wh.stage_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+    sizes = [r["count"] for r in wh.staged().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 100 and len(sizes) > 8 and max(sizes) <= 15
