@@ -128,3 +128,16 @@ def test_large_loads_are_staged_by_more_tasks(spark, monkeypatch):
     wh.stage_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA))
     sizes = [r["count"] for r in wh.staged().groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 100 and len(sizes) > 8 and max(sizes) <= 15
+
+
+def test_only_repeated_messages_are_brought_together(spark, monkeypatch):
+    """All others are staged by the task that reads them, so that no task sorts a growing share of the load."""
+    seen = []
+    real = vault_load.decode.distinct_messages
+    monkeypatch.setattr(vault_load.decode, "distinct_messages", lambda df, *a: (seen.extend(r.offset for r in df.select("offset").collect()), real(df, *a))[1])
+    arrived = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(None, None, "postgres.public.categories", 0, i, arrived) for i in [*range(50), 7, 7, 9]]
+    wh = vault_load.open_warehouse(spark, new_run_dir(spark, "warehouse"))
+    wh.stage_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+    assert sorted(seen) == [7, 7, 7, 9, 9]
+    assert sorted(r.offset for r in wh.staged().collect()) == list(range(50))
